@@ -28,13 +28,17 @@ FOUR_METRICS = (PAGE_VIEWS, STATUS_COUNTER, REFERRER_COUNTER, VISITS_BY_COUNTRY)
 FIVE_METRICS = FOUR_METRICS + (LOG_VOLUME_BY_MINUTE,)
 
 
-def enrich_for_counters(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS) -> DataFrame:
-    """Add the key columns the chosen metrics need."""
+def enrich_for_counters(events: DataFrame, lookup: DataFrame | None, metrics=FOUR_METRICS,
+                        lookup_checked: bool = False) -> DataFrame:
+    """Add the key columns the chosen metrics need.
+
+    ``lookup_checked`` says the lookup already went through its broadcast size check.
+    """
     out = events
     if PAGE_VIEWS in metrics:
         out = with_page(out)
     if VISITS_BY_COUNTRY in metrics:
-        out = with_country(with_prefix(out), lookup)
+        out = with_country(with_prefix(out), lookup, checked=lookup_checked)
     if LOG_VOLUME_BY_MINUTE in metrics:
         out = with_event_time(out)
     return out

@@ -24,16 +24,20 @@ def partition_positions(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
 
 
-def upsert_positions(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Stored positions moved forward to what ``messages`` holds; never backwards.
+def advance_positions(stored: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per partition the larger of two (partition, offset) positions; never backwards.
 
     One row per partition present on either side.
     """
-    consumed = partition_positions(messages)
-    both = stored.select("partition", "offset").unionByName(consumed)
+    both = stored.select("partition", "offset").unionByName(reached.select("partition", "offset"))
     return both.groupBy("partition").agg(F.max("offset").alias("offset"))
 
 
+def upsert_positions(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Stored positions moved forward past every message of ``messages``."""
+    return advance_positions(stored, partition_positions(messages))
+
+
 def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Holes in each partition's offsets: gap_from, gap_until (exclusive), missing.
 
@@ -119,3 +123,26 @@ def late_event_counts(timed: DataFrame) -> DataFrame:
         F.count_if(lag > 86400).alias("late_1d"),
         F.max(lag).alias("max_lag_seconds"),
     )
+
+
+def offset_ranks(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Add ``rank``: the 1-based position of each message's offset within its partition.
+
+    Ranks are numbered inside blocks of ``block`` offsets and shifted by the
+    number of offsets in earlier blocks of the same partition (a small table
+    of per-block counts), so no task ever orders a whole partition.
+    """
+    keyed = messages.withColumn("_block", F.floor(F.col("offset") / F.lit(block)))
+    sizes = keyed.groupBy("partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(
+        "partition",
+        "_block",
+        (F.sum("_n").over(Window.partitionBy("partition").orderBy("_block")) - F.col("_n")).alias("_before"),
+    )
+    inside = Window.partitionBy("partition", "_block").orderBy("offset")
+    ranked = keyed.withColumn("_within", F.row_number().over(inside))
+    return (
+        ranked.join(before, ["partition", "_block"])
+        .withColumn("rank", F.col("_before") + F.col("_within"))
+        .drop("_block", "_before", "_within")
+    )
