@@ -44,3 +44,41 @@ def access_line_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters backfilled from the server log lines in one batch."""
     events = lines_source.as_events(parse_access_lines(spark, data_dir))
     return counters.log_counters(events, inputs.ip_lookup(spark, data_dir))
+
+
+# The same results in SQL over the raw ``access_lines`` table, as an independent check.
+# RE2 form of the line pattern: a backslash and the character after it are one sequence.
+COMBINED_LINE_RE2 = (
+    r'^([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "((?:[^"\\]|\\(?s:.))*)" ([0-9]{3}) ([0-9]+|-)'
+    r'(?: "((?:[^"\\]|\\(?s:.))*)" "((?:[^"\\]|\\(?s:.))*)")?$'
+)
+
+LOAD_ACCESS_LINES_ONCE_SQL = """
+SELECT DISTINCT file, line_no, line FROM access_lines
+"""
+
+_DISTINCT_LINES_SQL = "(SELECT DISTINCT file, line_no, line FROM access_lines)"
+
+PARSE_ACCESS_LINES_SQL = f"""
+WITH lines AS (SELECT * FROM {_DISTINCT_LINES_SQL} WHERE regexp_full_match(line, '{COMBINED_LINE_RE2}')),
+g AS (
+  SELECT file, line_no, line,
+    regexp_extract(line, '{COMBINED_LINE_RE2}', ['ip', 'ident', 'usr', 'dt', 'req', 'st', 'sz', 'ref', 'ag']) AS m
+  FROM lines
+)
+SELECT file, line_no, m.ip AS ipAddress,
+  CASE WHEN m.ident <> '-' THEN m.ident END AS clientId,
+  CASE WHEN m.usr <> '-' THEN m.usr END AS userId,
+  m.dt AS dateTime,
+  replace(m.req, '\\"', '"') AS requestURI,
+  CAST(m.st AS INTEGER) AS responseCode,
+  CASE WHEN m.sz = '-' THEN 0 ELSE TRY_CAST(m.sz AS BIGINT) END AS contentSize,
+  CASE WHEN suffix(line, '"') THEN replace(m.ref, '\\"', '"') END AS referrer,
+  CASE WHEN suffix(line, '"') THEN replace(m.ag, '\\"', '"') END AS useragent
+FROM g
+"""
+
+ACCESS_LINE_REJECTS_SQL = f"""
+SELECT file, line_no, line FROM {_DISTINCT_LINES_SQL}
+WHERE NOT regexp_full_match(line, '{COMBINED_LINE_RE2}')
+"""

@@ -42,3 +42,45 @@ def upsert_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, CONSUMER_OFFSETS), inputs.messages(spark, data_dir)
     )
     return write_positions(merged, new_work_dir(spark, "positions"))
+
+
+# The same results in SQL over the raw ``log_messages`` table, as an independent check.
+PARTITION_POSITIONS_SQL = """
+SELECT "partition", max("offset") + 1 AS "offset" FROM log_messages GROUP BY "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH present AS (SELECT DISTINCT "partition", "offset" FROM log_messages),
+ordered AS (
+  SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
+  FROM present
+)
+SELECT "partition", prev + 1 AS gap_from, "offset" AS gap_until, "offset" - prev - 1 AS missing
+FROM ordered WHERE "offset" - prev > 1
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT "partition", min("offset") AS first_offset, count(*) AS copies, max("offset") AS last_offset,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 1000 AS span_ms
+FROM log_messages WHERE value IS NOT NULL
+GROUP BY "partition", value HAVING count(*) >= 2
+"""
+
+PEAK_PARTITION_RATES_SQL = """
+WITH per_second AS (
+  SELECT "partition", to_timestamp(floor(epoch_us("timestamp") / 1000000)) AS second, count(*) AS records
+  FROM log_messages GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY records DESC, second) AS r FROM per_second
+)
+SELECT "partition", second AS peak_second, records AS peak_records, records > 500 AS over_cap
+FROM ranked WHERE r = 1
+"""
+
+UPSERT_COMMITTED_OFFSETS_SQL = """
+SELECT "partition", max("offset") AS "offset" FROM (
+  SELECT "partition", "offset" FROM consumer_offsets
+  UNION ALL
+  SELECT "partition", max("offset") + 1 FROM log_messages GROUP BY "partition"
+) GROUP BY "partition"
+"""

@@ -94,6 +94,21 @@ def _decoder(fields: list[avro_binary.AvroField], out_schema: T.StructType):
     return decode
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a static input that has fewer partitions than cores over all cores.
+
+    A small topic file can be a single scan split; decoding it would then use
+    one core.  Large inputs already have more splits than cores and are left
+    alone, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_messages(messages: DataFrame, schema_json: str, on_error: str = "quarantine") -> DataFrame:
     """Decode every message of ``messages`` (static or streaming) with ``schema_json``.
 
@@ -110,7 +125,7 @@ def decode_messages(messages: DataFrame, schema_json: str, on_error: str = "quar
         F.col("timestamp").alias("message_time"),
         F.col("value").cast("binary").alias("value"),
     )
-    decoded = raw.mapInArrow(_decoder(fields, out_schema), out_schema)
+    decoded = spread_small_input(raw).mapInArrow(_decoder(fields, out_schema), out_schema)
     if on_error == "fail":
         decoded = decoded.withColumn(
             "reason",
