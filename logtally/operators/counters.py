@@ -28,6 +28,21 @@ FOUR_METRICS = (PAGE_VIEWS, STATUS_COUNTER, REFERRER_COUNTER, VISITS_BY_COUNTRY)
 FIVE_METRICS = FOUR_METRICS + (LOG_VOLUME_BY_MINUTE,)
 
 
+#: Event fields each metric reads.
+METRIC_FIELDS = {
+    PAGE_VIEWS: ("requestUri",),
+    STATUS_COUNTER: ("status",),
+    REFERRER_COUNTER: ("referrer",),
+    VISITS_BY_COUNTRY: ("ipv4",),
+    LOG_VOLUME_BY_MINUTE: ("timestamp",),
+}
+
+
+def fields_for(metrics, extra=()) -> tuple:
+    """The event fields the chosen metrics (and ``extra``) need."""
+    return tuple(sorted({f for m in metrics for f in METRIC_FIELDS[m]} | set(extra)))
+
+
 def enrich_for_counters(events: DataFrame, lookup: DataFrame | None, metrics=FOUR_METRICS,
                         lookup_checked: bool = False) -> DataFrame:
     """Add the key columns the chosen metrics need.

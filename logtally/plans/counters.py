@@ -13,34 +13,35 @@ from logtally.sources.tables import PRIOR_COUNTERS, read_table
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per product page over the whole topic."""
-    return counters.page_views(inputs.events(spark, data_dir))
+    return counters.page_views(inputs.events(spark, data_dir, fields=counters.fields_for([counters.PAGE_VIEWS])))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per HTTP status code, keyed as decimal text."""
-    return counters.status_counts(inputs.events(spark, data_dir))
+    return counters.status_counts(inputs.events(spark, data_dir, fields=("status",)))
 
 
 def referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per verbatim referrer, '-' and '' included."""
-    return counters.referrer_counts(inputs.events(spark, data_dir))
+    return counters.referrer_counts(inputs.events(spark, data_dir, fields=("referrer",)))
 
 
 def visits_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per country of the client address, 'unknown country' for misses."""
-    return counters.visits_by_country(inputs.events(spark, data_dir), inputs.ip_lookup(spark, data_dir))
+    return counters.visits_by_country(
+        inputs.events(spark, data_dir, fields=("ipv4",)), inputs.ip_lookup(spark, data_dir)
+    )
 
 
 def log_volume_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per UTC minute of event time; unparsed times are not counted."""
-    return counters.log_volume_by_minute(inputs.events(spark, data_dir))
+    return counters.log_volume_by_minute(inputs.events(spark, data_dir, fields=("timestamp",)))
 
 
 def batch_log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five counters in one pass over the topic as a static table."""
-    return counters.log_counters(
-        inputs.events(spark, data_dir), inputs.ip_lookup(spark, data_dir), counters.FIVE_METRICS
-    )
+    events = inputs.events(spark, data_dir, fields=counters.fields_for(counters.FIVE_METRICS))
+    return counters.log_counters(events, inputs.ip_lookup(spark, data_dir), counters.FIVE_METRICS)
 
 
 def merge_counters(stored: DataFrame, new: DataFrame, target: str) -> DataFrame:
@@ -62,14 +63,14 @@ def merge_counters_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters over 30 s event-time windows sliding by 5 s."""
-    return windows.windowed_counts(inputs.events(spark, data_dir), inputs.ip_lookup(spark, data_dir))
+    events = inputs.events(spark, data_dir, fields=counters.fields_for(counters.FIVE_METRICS))
+    return windows.windowed_counts(events, inputs.ip_lookup(spark, data_dir))
 
 
 def tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters over non-overlapping 30 s event-time windows."""
-    return windows.windowed_counts(
-        inputs.events(spark, data_dir), inputs.ip_lookup(spark, data_dir), slide=None
-    )
+    events = inputs.events(spark, data_dir, fields=counters.fields_for(counters.FIVE_METRICS))
+    return windows.windowed_counts(events, inputs.ip_lookup(spark, data_dir), slide=None)
 
 
 def log_counters_from(spark: SparkSession, events: DataFrame, data_dir: str) -> DataFrame:

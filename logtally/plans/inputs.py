@@ -21,14 +21,14 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_MESSAGES)
 
 
-def decoded(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Every message, decoded or rejected with a reason."""
-    return decode_messages(messages(spark, data_dir), event_schema(spark, data_dir, topic))
+def decoded(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, fields=None) -> DataFrame:
+    """Every message, decoded or rejected with a reason; ``fields`` limits the event fields."""
+    return decode_messages(messages(spark, data_dir), event_schema(spark, data_dir, topic), fields=fields)
 
 
-def events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, fields=None) -> DataFrame:
     """Every decodable message as a typed event with its partition and offset."""
-    return decoded_events(decoded(spark, data_dir, topic))
+    return decoded_events(decoded(spark, data_dir, topic, fields))
 
 
 def ip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

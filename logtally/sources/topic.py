@@ -13,9 +13,11 @@ its own ``timestamp`` field.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,11 @@ from logtally.sources import avro_binary
 from logtally.sources.registry import fetch_latest_schema
 from logtally.sources.tables import LOG_MESSAGES, SCHEMA_REGISTRY, read_table
 
+# The decode stage runs in Python workers.  Its code is shipped by value so the
+# workers need not have this package on their import path.
+cloudpickle.register_pickle_by_value(avro_binary)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 POSITION_COLUMNS = ("partition", "offset", "message_time")
 REJECT_REASONS = ("null", "empty", "malformed")
 
@@ -45,9 +52,10 @@ def _output_schema(fields: list[avro_binary.AvroField]) -> T.StructType:
     )
 
 
-def _decoder(fields: list[avro_binary.AvroField], out_schema: T.StructType):
-    """Build the per-partition function run by ``mapInArrow``."""
-    names = [f.name for f in fields]
+def _decoder(fields: list[avro_binary.AvroField], kept: list[avro_binary.AvroField]):
+    """Build the per-partition function run by ``mapInArrow``; ``kept`` fields are output."""
+    names = [f.name for f in kept]
+    wanted = set(names)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow_fields = None
@@ -56,7 +64,7 @@ def _decoder(fields: list[avro_binary.AvroField], out_schema: T.StructType):
             if n == 0:
                 continue
             values = batch.column("value")
-            result = avro_binary.decode_datums(values, fields)
+            result = avro_binary.decode_datums(values, fields, wanted)
             ok = result.ok
             position = [batch.column(c) for c in POSITION_COLUMNS]
             time_type = position[2].type
@@ -65,7 +73,7 @@ def _decoder(fields: list[avro_binary.AvroField], out_schema: T.StructType):
                     pa.field("partition", pa.int64()),
                     pa.field("offset", pa.int64()),
                     pa.field("message_time", time_type),
-                    *[pa.field(f.name, avro_binary.arrow_type(f)) for f in fields],
+                    *[pa.field(f.name, avro_binary.arrow_type(f)) for f in kept],
                     pa.field("value", pa.binary()),
                     pa.field("reason", pa.string()),
                 ]
@@ -109,23 +117,30 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_messages(messages: DataFrame, schema_json: str, on_error: str = "quarantine") -> DataFrame:
+def decode_messages(messages: DataFrame, schema_json: str, on_error: str = "quarantine",
+                    fields: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Decode every message of ``messages`` (static or streaming) with ``schema_json``.
 
     Each input row gives one output row: ``partition, offset, message_time``,
     the record's fields, the raw ``value`` (rejects only) and ``reason`` (null
     when the payload decoded, else ``null``, ``empty`` or ``malformed``).
     With ``on_error="fail"`` the first undecodable payload fails the job.
+    ``fields`` limits the event fields returned; every field is still checked,
+    so whether a message decodes does not depend on it.
     """
-    fields = avro_binary.parse_record_schema(schema_json)
-    out_schema = _output_schema(fields)
+    all_fields = avro_binary.parse_record_schema(schema_json)
+    kept = all_fields if fields is None else [f for f in all_fields if f.name in set(fields)]
+    if fields is not None and len(kept) != len(set(fields)):
+        missing = sorted(set(fields) - {f.name for f in all_fields})
+        raise ValueError(f"the schema has no fields {missing}")
+    out_schema = _output_schema(kept)
     raw = messages.select(
         F.col("partition").cast("bigint").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
         F.col("timestamp").alias("message_time"),
         F.col("value").cast("binary").alias("value"),
     )
-    decoded = spread_small_input(raw).mapInArrow(_decoder(fields, out_schema), out_schema)
+    decoded = spread_small_input(raw).mapInArrow(_decoder(all_fields, kept), out_schema)
     if on_error == "fail":
         decoded = decoded.withColumn(
             "reason",

@@ -34,6 +34,7 @@ from logtally.operators.counters import (
     VISITS_BY_COUNTRY,
     count_keys,
     enrich_for_counters,
+    fields_for,
     metric_keys,
 )
 from logtally.operators.joins import bounded_broadcast
@@ -118,7 +119,8 @@ class LogCounterJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write every output of one micro-batch, replacing an earlier attempt."""
-        decoded = decode_messages(batch, self.schema_json).persist(StorageLevel.MEMORY_AND_DISK)
+        needed = fields_for(self.metrics, ("requestUri", "ipv4", "timestamp"))
+        decoded = decode_messages(batch, self.schema_json, fields=needed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store = self.store
             store.write_batch("batches", decoded.agg(F.count(F.lit(1)).alias("records")), batch_id)
