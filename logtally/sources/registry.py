@@ -40,7 +40,12 @@ def latest_schema_rows(registry: DataFrame, topic: str = "access_logs") -> DataF
 
 def fetch_latest_schema(registry: DataFrame, topic: str = "access_logs") -> str:
     """The latest schema text for ``topic``; raises :class:`SchemaNotFound` if none."""
-    rows = latest_schema_rows(registry, topic).select("schema").take(1)
+    rows = (
+        registry.where(F.col("subject") == F.lit(value_subject(topic)))
+        .orderBy(F.col("version").desc())
+        .select("schema")
+        .take(1)
+    )
     if not rows:
         raise SchemaNotFound(f"no schema registered under subject {value_subject(topic)!r}")
     return rows[0]["schema"]

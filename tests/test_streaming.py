@@ -103,3 +103,19 @@ def test_top_pages_summary_bounds(spark, scratch_dir):
     report = {r["page"]: r["est_count"] for r in job.report(n=3, min_share=0.05).collect()}
     for page, est in report.items():
         assert exact[page] <= est <= exact[page] + slack and exact[page] >= 0.05 * n
+
+
+def test_counting_from_stored_positions(spark, scratch_dir):
+    from logtally.operators.topic_health import advance_positions
+
+    rows = make_messages(n=240, seed=31)
+    folder = write_files(spark, rows, f"{scratch_dir}/topic", pieces=2)
+    stored = spark.createDataFrame([(0, 10), (1, 10_000)], "partition bigint, offset bigint")
+    job = LogCounterJob(BatchStore(spark, f"{scratch_dir}/store"), EVENT_SCHEMA, _lookup(spark), positions=stored)
+    job.run_available(file_topic_stream(spark, folder, max_files_per_trigger=1))
+    unread = [r for r in rows if (r[3] == 0 and r[4] >= 10) or r[3] == 2]
+    assert _rows(job.totals()) == _batch_counts(spark, unread)
+    reached = job.store.read("audit").groupBy("partition").agg(F.max("until_offset").alias("offset"))
+    positions = {r[0]: r[1] for r in advance_positions(stored, reached).collect()}
+    ends = {p: max(r[4] for r in rows if r[3] == p) + 1 for p in (0, 2)}
+    assert positions == {0: ends[0], 1: 10_000, 2: ends[2]}
