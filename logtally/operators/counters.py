@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.errors import check_mode, fail_if
 from logtally.functions.timefmt import utc_minute_text
 from logtally.operators.enrich import status_code, with_country, with_event_time, with_page, with_prefix
 
@@ -44,16 +45,31 @@ def fields_for(metrics, extra=()) -> tuple:
 
 
 def enrich_for_counters(events: DataFrame, lookup: DataFrame | None, metrics=FOUR_METRICS,
-                        lookup_checked: bool = False) -> DataFrame:
+                        lookup_checked: bool = False, on_error: str = "quarantine") -> DataFrame:
     """Add the key columns the chosen metrics need.
 
-    ``lookup_checked`` says the lookup already went through its broadcast size check.
+    ``lookup_checked`` says the lookup already went through its broadcast size
+    check.  With ``on_error="fail"`` a non-empty request line without a page or
+    a non-empty address without a prefix fails the job; by default such an
+    event is only left out of that one metric.
     """
+    fail = check_mode(on_error) == "fail"
     out = events
     if PAGE_VIEWS in metrics:
         out = with_page(out)
+        if fail:
+            out = out.where(fail_if(
+                (F.length("requestUri") > 0) & F.col("page").isNull(),
+                F.concat(F.lit("request line without a page: "), F.col("requestUri")),
+            ))
     if VISITS_BY_COUNTRY in metrics:
-        out = with_country(with_prefix(out), lookup, checked=lookup_checked)
+        out = with_prefix(out)
+        if fail:
+            out = out.where(fail_if(
+                (F.length("ipv4") > 0) & F.col("prefix").isNull(),
+                F.concat(F.lit("address without a prefix: "), F.col("ipv4")),
+            ))
+        out = with_country(out, lookup, checked=lookup_checked)
     if LOG_VOLUME_BY_MINUTE in metrics:
         out = with_event_time(out)
     return out
@@ -90,9 +106,9 @@ def count_keys(keys: DataFrame, by=("metric", "key")) -> DataFrame:
     return keys.groupBy(*by).agg(F.count(F.lit(1)).alias("count"))
 
 
-def log_counters(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS) -> DataFrame:
+def log_counters(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS, on_error: str = "quarantine") -> DataFrame:
     """(metric, key, count) of the chosen metrics over ``events`` in one pass."""
-    return count_keys(metric_keys(enrich_for_counters(events, lookup, metrics), metrics))
+    return count_keys(metric_keys(enrich_for_counters(events, lookup, metrics, on_error=on_error), metrics))
 
 
 def page_views(events: DataFrame) -> DataFrame:

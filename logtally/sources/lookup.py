@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.address import UNKNOWN_COUNTRY
+from logtally.functions.errors import check_mode, fail_if
 
 
 def split_lookup_lines(lines: DataFrame) -> DataFrame:
@@ -29,15 +30,22 @@ def split_lookup_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_lookup_lines(lines: DataFrame) -> DataFrame:
-    """(line_no, prefix, country) of every valid line."""
-    return split_lookup_lines(lines).where("valid").select("line_no", "prefix", "country")
+def valid_lookup_lines(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """(line_no, prefix, country) of every valid line.
 
+    With ``on_error="fail"`` an invalid line fails the job instead of being skipped.
+    """
+    split = split_lookup_lines(lines)
+    if check_mode(on_error) == "fail":
+        message = F.concat(F.lit("invalid lookup line "), F.col("line_no").cast("string"))
+        split = split.where(fail_if(~F.col("valid"), message))
+    return split.where("valid").select("line_no", "prefix", "country")
 
-def load_ip_lookup(lines: DataFrame) -> DataFrame:
+
+def load_ip_lookup(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """One row per prefix: the country of its valid line with the largest line_no."""
     return (
-        valid_lookup_lines(lines)
+        valid_lookup_lines(lines, on_error)
         .groupBy("prefix")
         .agg(F.max_by("country", "line_no").alias("country"))
     )

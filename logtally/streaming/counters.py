@@ -85,13 +85,16 @@ class LogCounterJob:
     country per prefix) is size-checked and cached once and joined to every
     batch.  ``positions`` optionally holds stored (partition, offset) read
     positions: messages before them are skipped, as a redeployed consumer does.
+    ``on_error="fail"`` stops the stream at the first undecodable message or
+    event without page or prefix, instead of quarantining it.
     """
 
     def __init__(self, store: BatchStore, schema_json: str, lookup: DataFrame | None = None,
-                 metrics=FOUR_METRICS, positions: DataFrame | None = None):
+                 metrics=FOUR_METRICS, positions: DataFrame | None = None, on_error: str = "quarantine"):
         self.store = store
         self.schema_json = schema_json
         self.metrics = tuple(metrics)
+        self.on_error = on_error
         self.lookup = None
         if VISITS_BY_COUNTRY in self.metrics:
             if lookup is None:
@@ -115,13 +118,16 @@ class LogCounterJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write every output of one micro-batch, replacing an earlier attempt."""
         needed = fields_for(self.metrics, ("requestUri", "ipv4", "timestamp"))
-        decoded = decode_messages(batch, self.schema_json, fields=needed).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(batch, self.schema_json, self.on_error, fields=needed).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             store = self.store
             store.write_batch("batches", decoded.agg(F.count(F.lit(1)).alias("records")), batch_id)
             store.write_batch("audit", ingestion_audit(decoded), batch_id)
             events = decoded_events(decoded)
-            enriched = enrich_for_counters(events, self.lookup, self.metrics, lookup_checked=True)
+            enriched = enrich_for_counters(events, self.lookup, self.metrics, lookup_checked=True,
+                                           on_error=self.on_error)
             rejects = decoded.where(F.col("reason").isNotNull()).select(
                 "partition", "offset", "message_time", "reason", F.lit(None).cast("string").alias("detail"), "value"
             )
