@@ -86,12 +86,16 @@ class LogCounterJob:
     batch.  ``positions`` optionally holds stored (partition, offset) read
     positions: messages before them are skipped, as a redeployed consumer does.
     ``on_error="fail"`` stops the stream at the first undecodable message or
-    event without page or prefix, instead of quarantining it.
+    event without page or prefix, instead of quarantining it.  Every
+    ``compact_every`` batches the increments so far are folded into a snapshot,
+    so reading totals never has to sum more than that many batch folders.
     """
 
     def __init__(self, store: BatchStore, schema_json: str, lookup: DataFrame | None = None,
-                 metrics=FOUR_METRICS, positions: DataFrame | None = None, on_error: str = "quarantine"):
+                 metrics=FOUR_METRICS, positions: DataFrame | None = None, on_error: str = "quarantine",
+                 compact_every: int | None = 100):
         self.store = store
+        self.compact_every = compact_every
         self.schema_json = schema_json
         self.metrics = tuple(metrics)
         self.on_error = on_error
@@ -136,6 +140,8 @@ class LogCounterJob:
                 rejects = rejects.unionByName(missing.withColumn("value", F.lit(None).cast("binary")))
             store.write_batch("rejects", rejects, batch_id)
             store.write_batch("increments", count_keys(metric_keys(enriched, self.metrics)), batch_id)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                store.compact("increments", batch_id)
         finally:
             decoded.unpersist()
 

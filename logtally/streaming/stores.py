@@ -26,13 +26,30 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
+def _fs(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs = _fs(spark, path)
     return fs.exists(jpath)
 
 
+def _complete_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers N of sub-folders ``<prefix>N`` of ``path`` whose write finished (``_SUCCESS``)."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
 class BatchStore:
     """Per-batch outputs of a stream under one root folder."""
 
@@ -64,10 +81,48 @@ class BatchStore:
         df = self.spark.read.parquet(self.path(kind))
         return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
+    def snapshot_path(self, kind: str, upto: int) -> str:
+        return f"{self.root}/{kind}_snapshots/upto={int(upto)}"
+
+    def latest_snapshot(self, kind: str, before: int | None = None) -> int | None:
+        """The highest batch id folded into a finished snapshot of ``kind`` (below ``before``)."""
+        done = _complete_children(self.spark, f"{self.root}/{kind}_snapshots", "upto=")
+        if before is not None:
+            done = [n for n in done if n < before]
+        return done[-1] if done else None
+
+    def _summed(self, kind: str, upto: int | None, by) -> DataFrame:
+        """Batches up to ``upto`` (all if None) summed per ``by``, starting from a snapshot.
+
+        The snapshot used lies strictly before ``upto``, so a compaction never
+        reads the snapshot it is about to replace.
+        """
+        inc = self.read(kind, COUNT_SCHEMA)
+        cols = [*by, F.col("count").cast("bigint").alias("count")]
+        parts = inc.select(*cols)
+        snapshot = self.latest_snapshot(kind, upto)
+        if snapshot is not None:
+            later = inc.where(F.col("batch_id") > snapshot)
+            if upto is not None:
+                later = later.where(F.col("batch_id") <= upto)
+            base = self.spark.read.parquet(self.snapshot_path(kind, snapshot))
+            parts = base.select(*cols).unionByName(later.select(*cols))
+        elif upto is not None:
+            parts = inc.where(F.col("batch_id") <= upto).select(*cols)
+        return parts.groupBy(*by).agg(F.sum("count").cast("bigint").alias("count"))
+
+    def compact(self, kind: str = "increments", upto: int = 0, by=("metric", "key")) -> None:
+        """Fold every batch up to ``upto`` into one snapshot of totals.
+
+        The snapshot starts from the latest earlier snapshot, so each
+        compaction reads only the batches since then.  It counts for reads once
+        its ``_SUCCESS`` marker exists; batches after it are added on read.
+        """
+        self._summed(kind, upto, by).write.mode("overwrite").parquet(self.snapshot_path(kind, upto))
+
     def totals(self, kind: str = "increments", by=("metric", "key")) -> DataFrame:
         """Sum of ``count`` per ``by`` over every stored batch; zero totals dropped."""
-        inc = self.read(kind, COUNT_SCHEMA)
-        return inc.groupBy(*by).agg(F.sum("count").cast("bigint").alias("count")).where(F.col("count") > 0)
+        return self._summed(kind, None, by).where(F.col("count") > 0)
 
 
 class LineStore:

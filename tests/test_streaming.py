@@ -119,3 +119,27 @@ def test_counting_from_stored_positions(spark, scratch_dir):
     positions = {r[0]: r[1] for r in advance_positions(stored, reached).collect()}
     ends = {p: max(r[4] for r in rows if r[3] == p) + 1 for p in (0, 2)}
     assert positions == {0: ends[0], 1: 10_000, 2: ends[2]}
+
+
+def test_compacted_totals_equal_plain_totals(spark, scratch_dir):
+    rows = make_messages(n=300, seed=41)
+    folder = write_files(spark, rows, f"{scratch_dir}/topic", pieces=5)
+    job = LogCounterJob(BatchStore(spark, f"{scratch_dir}/store"), EVENT_SCHEMA, _lookup(spark), compact_every=2)
+    job.run_available(file_topic_stream(spark, folder, max_files_per_trigger=1))
+    assert job.store.latest_snapshot("increments") == 3
+    assert _rows(job.totals()) == _batch_counts(spark, rows)
+    # A half-written snapshot (no success marker) is ignored.
+    spark.createDataFrame([("status_counter", "200", 10**6)], "metric string, key string, count bigint") \
+        .write.parquet(job.store.snapshot_path("increments", 4) + "/_temporary/0")
+    assert job.store.latest_snapshot("increments") == 3
+    assert _rows(job.totals()) == _batch_counts(spark, rows)
+
+
+def test_compacting_the_same_batch_again_is_stable(spark, scratch_dir):
+    rows = make_messages(n=200, seed=43)
+    folder = write_files(spark, rows, f"{scratch_dir}/topic", pieces=4)
+    job = LogCounterJob(BatchStore(spark, f"{scratch_dir}/store"), EVENT_SCHEMA, _lookup(spark), compact_every=2)
+    job.run_available(file_topic_stream(spark, folder, max_files_per_trigger=1))
+    job.store.compact("increments", 3)
+    job.store.compact("increments", 3)
+    assert _rows(job.totals()) == _batch_counts(spark, rows)
