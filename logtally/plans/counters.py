@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import counters, windows
 from logtally.plans import inputs
+from logtally.plans.events import ENRICHED_EVENTS_SQL as _EV
 from logtally.session import new_work_dir
 from logtally.sources.tables import PRIOR_COUNTERS, read_table
 
@@ -76,3 +77,60 @@ def tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_counters_from(spark: SparkSession, events: DataFrame, data_dir: str) -> DataFrame:
     """The four counters over a given set of events, with the stored lookup."""
     return counters.log_counters(events, inputs.ip_lookup(spark, data_dir)).where(F.col("count") > 0)
+
+
+# The same jobs in DuckDB SQL over the raw tables (see logtally.plans.events), as an independent check.
+
+_FOUR_KEYS_SQL = f"""
+SELECT 'page_views' AS metric, page AS key FROM {_EV} WHERE page IS NOT NULL
+UNION ALL SELECT 'status_counter', CAST(status AS VARCHAR) FROM {_EV}
+UNION ALL SELECT 'referrer_counter', referrer FROM {_EV}
+UNION ALL SELECT 'visits_by_country', country FROM {_EV} WHERE country IS NOT NULL
+"""
+
+PAGE_VIEWS_SQL = f"SELECT page, count(*) AS count FROM {_EV} WHERE page IS NOT NULL GROUP BY page"
+STATUS_COUNTS_SQL = f"SELECT CAST(status AS VARCHAR) AS status_code, count(*) AS count FROM {_EV} GROUP BY 1"
+REFERRER_COUNTS_SQL = f"SELECT referrer, count(*) AS count FROM {_EV} GROUP BY referrer"
+VISITS_BY_COUNTRY_SQL = f"SELECT country, count(*) AS count FROM {_EV} WHERE country IS NOT NULL GROUP BY country"
+LOG_VOLUME_BY_MINUTE_SQL = f"SELECT minute, count(*) AS count FROM {_EV} WHERE event_time IS NOT NULL GROUP BY minute"
+
+FOUR_COUNTERS_SQL = f"SELECT metric, key, count(*) AS count FROM ({_FOUR_KEYS_SQL}) GROUP BY metric, key"
+
+BATCH_LOG_COUNTERS_SQL = f"""
+SELECT metric, key, count(*) AS count FROM (
+  {_FOUR_KEYS_SQL}
+  UNION ALL SELECT 'log_volume_by_minute', minute FROM {_EV} WHERE event_time IS NOT NULL
+) GROUP BY metric, key
+"""
+
+MERGE_COUNTERS_INTO_STORE_SQL = f"""
+SELECT metric, key, sum(count)::BIGINT AS count FROM (
+  SELECT metric, key, count FROM prior_counters
+  UNION ALL SELECT metric, key, count FROM ({BATCH_LOG_COUNTERS_SQL})
+) GROUP BY metric, key
+"""
+
+
+def _windows_sql(slide_seconds: int) -> str:
+    starts = "range(6)" if slide_seconds == 5 else "range(1)"
+    return f"""
+WITH keyed AS (
+  SELECT 'page_views' AS metric, page AS key, event_time FROM {_EV} WHERE page IS NOT NULL AND event_time IS NOT NULL
+  UNION ALL SELECT 'status_counter', CAST(status AS VARCHAR), event_time FROM {_EV} WHERE event_time IS NOT NULL
+  UNION ALL SELECT 'referrer_counter', referrer, event_time FROM {_EV} WHERE event_time IS NOT NULL
+  UNION ALL SELECT 'visits_by_country', country, event_time FROM {_EV}
+    WHERE country IS NOT NULL AND event_time IS NOT NULL
+), placed AS (
+  SELECT metric, key,
+         (floor(epoch_us(event_time) / {slide_seconds * 1_000_000}) * {slide_seconds}
+          - {slide_seconds} * unnest({starts}))::BIGINT AS start_s
+  FROM keyed
+)
+SELECT metric, key, to_timestamp(start_s) AS window_start, to_timestamp(start_s + 30) AS window_end,
+       count(*) AS count
+FROM placed GROUP BY metric, key, start_s
+"""
+
+
+WINDOWED_COUNTS_SQL = _windows_sql(5)
+TUMBLING_WINDOW_COUNTS_SQL = _windows_sql(30)
