@@ -82,3 +82,33 @@ ACCESS_LINE_REJECTS_SQL = f"""
 SELECT file, line_no, line FROM {_DISTINCT_LINES_SQL}
 WHERE NOT regexp_full_match(line, '{COMBINED_LINE_RE2}')
 """
+
+ACCESS_LINES_COMMON_LOG_SQL = f"""
+SELECT file, line_no, ipAddress, clientId, userId, dateTime,
+       string_split(requestURI, ' ')[1] AS method, string_split(requestURI, ' ')[2] AS requestURI,
+       string_split(requestURI, ' ')[3] AS protocol, responseCode, contentSize
+FROM ({PARSE_ACCESS_LINES_SQL})
+"""
+
+
+def _line_counters_sql() -> str:
+    from logtally.plans.events import PAGE_SQL_EXPR, PREFIX_SQL_EXPR
+    from logtally.plans.lookup import LOAD_IP_LOOKUP_SQL
+
+    keyed = f"""(
+SELECT k.*, CASE WHEN k.prefix IS NOT NULL THEN coalesce(l.country, 'unknown country') END AS country
+FROM (SELECT e.*, {PAGE_SQL_EXPR} AS page, {PREFIX_SQL_EXPR} AS prefix
+      FROM (SELECT CASE WHEN ipAddress = '-' THEN '' ELSE ipAddress END AS ipv4, requestURI AS requestUri,
+                   responseCode AS status, referrer FROM ({PARSE_ACCESS_LINES_SQL})) e) k
+LEFT JOIN ({LOAD_IP_LOOKUP_SQL}) l ON l.prefix = k.prefix)"""
+    return f"""
+SELECT metric, key, count(*) AS count FROM (
+  SELECT 'page_views' AS metric, page AS key FROM {keyed} WHERE page IS NOT NULL
+  UNION ALL SELECT 'status_counter', CAST(status AS VARCHAR) FROM {keyed}
+  UNION ALL SELECT 'referrer_counter', referrer FROM {keyed} WHERE referrer IS NOT NULL
+  UNION ALL SELECT 'visits_by_country', country FROM {keyed} WHERE country IS NOT NULL
+) GROUP BY metric, key
+"""
+
+
+ACCESS_LINE_COUNTERS_SQL = _line_counters_sql()

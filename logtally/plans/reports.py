@@ -10,6 +10,7 @@ from logtally.operators import enrich, reports, topic_health
 from logtally.operators.counters import page_views as count_pages
 from logtally.operators.counters import referrer_counts as count_referrers
 from logtally.plans import inputs
+from logtally.plans.events import ENRICHED_EVENTS_SQL as _EV
 
 def _status_code():
     return F.col("status").cast("string").alias("status_code")
@@ -141,3 +142,63 @@ def approx_event_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive per partition, to choose a watermark delay."""
     return topic_health.late_event_counts(enrich.with_event_time(inputs.events(spark, data_dir)))
+
+
+# The same reports in DuckDB SQL over the raw tables (see logtally.plans.events), as an independent check.
+_TIMED = f"(SELECT * FROM {_EV} WHERE event_time IS NOT NULL)"
+_PAGED = f"(SELECT * FROM {_EV} WHERE page IS NOT NULL)"
+_LOCATED = f"(SELECT * FROM {_EV} WHERE country IS NOT NULL)"
+
+STATUS_BY_MINUTE_SQL = f"""
+SELECT minute, CAST(status AS VARCHAR) AS status_code, count(*) AS count FROM {_TIMED} GROUP BY 1, 2
+"""
+VISITS_BY_COUNTRY_BY_MINUTE_SQL = f"""
+SELECT minute, country, count(*) AS count FROM {_TIMED} WHERE country IS NOT NULL GROUP BY 1, 2
+"""
+PAGE_VIEWS_BY_MINUTE_SQL = f"""
+SELECT minute, page, count(*) AS count FROM {_TIMED} WHERE page IS NOT NULL GROUP BY 1, 2
+"""
+PAGE_VIEWS_BY_COUNTRY_SQL = f"""
+SELECT country, page, count(*) AS count FROM {_PAGED} WHERE country IS NOT NULL GROUP BY 1, 2
+"""
+STATUS_BY_COUNTRY_SQL = f"""
+SELECT country, CAST(status AS VARCHAR) AS status_code, count(*) AS count FROM {_LOCATED} GROUP BY 1, 2
+"""
+REFERRER_PAGE_PAIRS_SQL = f"SELECT referrer, page, count(*) AS count FROM {_PAGED} GROUP BY 1, 2"
+PAGE_STATUS_COUNTS_SQL = f"""
+SELECT page, CAST(status AS VARCHAR) AS status_code, count(*) AS count FROM {_PAGED} GROUP BY 1, 2
+"""
+TOP_PAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, page) AS INTEGER) AS rank, page, count
+FROM (SELECT page, count(*) AS count FROM {_PAGED} GROUP BY page)
+ORDER BY rank LIMIT 20
+"""
+TOP_REFERRERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, referrer) AS INTEGER) AS rank, referrer, count
+FROM (SELECT referrer, count(*) AS count FROM {_EV} WHERE referrer NOT IN ('-', '') GROUP BY referrer)
+ORDER BY rank LIMIT 20
+"""
+UNKNOWN_COUNTRY_PREFIXES_SQL = f"""
+SELECT prefix, count(*) AS events, count(DISTINCT clientId) AS clients
+FROM {_EV} WHERE prefix IS NOT NULL AND NOT matched GROUP BY prefix
+"""
+CLIENT_REQUEST_COUNTS_SQL = f"""
+SELECT clientId, count(*) AS events, count(DISTINCT CASE WHEN ipv4 <> '' THEN ipv4 END) AS addresses,
+       min(message_time) AS first_seen, max(message_time) AS last_seen
+FROM {_EV} GROUP BY clientId
+"""
+DAILY_UNIQUE_CLIENTS_SQL = f"""
+SELECT strftime(timezone('UTC', event_time), '%Y-%m-%d') AS day, country,
+       count(DISTINCT clientId) AS clients, count(*) AS events
+FROM {_TIMED} WHERE country IS NOT NULL GROUP BY 1, 2
+"""
+BYTES_SERVED_BY_PAGE_SQL = f"""
+SELECT page, count(*) AS events, sum(contentSize)::BIGINT AS bytes, sum(contentSize) / count(*) AS avg_bytes
+FROM {_PAGED} GROUP BY page
+"""
+LATE_EVENT_COUNTS_SQL = f"""
+SELECT "partition", count(*) AS events, count(*) FILTER (WHERE event_time IS NULL) AS unparsed,
+       count(*) FILTER (WHERE lag_seconds > 60) AS late_1m, count(*) FILTER (WHERE lag_seconds > 3600) AS late_1h,
+       count(*) FILTER (WHERE lag_seconds > 86400) AS late_1d, max(lag_seconds) AS max_lag_seconds
+FROM {_EV} GROUP BY "partition"
+"""

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from logtally.operators.counters import FOUR_METRICS, LOG_VOLUME_BY_MINUTE
 from logtally.operators.topic_health import advance_positions
 from logtally.plans import inputs
+from logtally.plans.access_lines import ACCESS_LINE_COUNTERS_SQL
+from logtally.plans.counters import FOUR_COUNTERS_SQL, LOG_VOLUME_BY_MINUTE_SQL
+from logtally.plans.events import ENRICHED_EVENTS_SQL
 from logtally.session import new_work_dir
 from logtally.sources.tables import ACCESS_LINES, CONSUMER_OFFSETS, LOG_MESSAGES, read_table, table_path
 from logtally.streaming.access_lines import AccessLineCounterJob
@@ -86,3 +89,22 @@ def stream_access_line_counters(spark: SparkSession, data_dir: str) -> DataFrame
     job = AccessLineCounterJob(BatchStore(spark, new_work_dir(spark, "line-counters")), inputs.ip_lookup(spark, data_dir))
     job.run_available(file_stream(spark, table_path(data_dir, ACCESS_LINES)))
     return job.totals()
+
+
+# What each stream must end with, in DuckDB SQL over the raw tables, as an independent check.
+STREAM_LOG_COUNTERS_SQL = FOUR_COUNTERS_SQL
+STREAM_VOLUME_BY_MINUTE_SQL = LOG_VOLUME_BY_MINUTE_SQL
+STREAM_ACCESS_LINE_COUNTERS_SQL = ACCESS_LINE_COUNTERS_SQL
+
+_UNREAD = f"""(
+SELECT e.* FROM {ENRICHED_EVENTS_SQL} e LEFT JOIN consumer_offsets c ON c."partition" = e."partition"
+WHERE c."offset" IS NULL OR e."offset" >= c."offset")"""
+
+STREAM_FROM_COMMITTED_OFFSETS_SQL = f"""
+SELECT metric, key, count(*) AS count FROM (
+  SELECT 'page_views' AS metric, page AS key FROM {_UNREAD} WHERE page IS NOT NULL
+  UNION ALL SELECT 'status_counter', CAST(status AS VARCHAR) FROM {_UNREAD}
+  UNION ALL SELECT 'referrer_counter', referrer FROM {_UNREAD}
+  UNION ALL SELECT 'visits_by_country', country FROM {_UNREAD} WHERE country IS NOT NULL
+) GROUP BY metric, key
+"""
