@@ -37,6 +37,15 @@ _GROUPS = {
 }
 
 
+UNDATED = "undated"
+
+
+def file_day(file_col: str = "file"):
+    """The day a log file covers, from its ``...YYYY-MM-DD`` name; 'undated' when the name has none."""
+    day = F.regexp_extract(F.col(file_col), r"([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1)
+    return F.when(day != "", day).otherwise(F.lit(UNDATED))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each (file, line_no) once; redelivered copies of a line collapse."""
     return lines.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line")

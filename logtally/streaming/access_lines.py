@@ -2,7 +2,8 @@
 
 Each micro-batch keeps only file lines not counted before: copies inside the
 batch collapse on (file, line_no), and an anti-join drops keys stored by
-earlier batches.  The batch's keys, rejects and increments are written per
+earlier batches.  Keys are stored per file day and the anti-join reads only
+the days present in the batch, so it does not grow with the stream's history.  The batch's keys, rejects and increments are written per
 batch in overwrite mode, and the anti-join looks only at batches before the
 current one, so a replayed batch counts its lines again exactly once.
 """
@@ -16,10 +17,12 @@ from pyspark.sql import types as T
 
 from logtally.operators.counters import count_keys, enrich_for_counters, metric_keys, FOUR_METRICS
 from logtally.operators.joins import bounded_broadcast
-from logtally.sources.access_lines import as_events, parse_lines, rejected_lines
-from logtally.streaming.stores import BatchStore
+from logtally.sources.access_lines import as_events, file_day, parse_lines, rejected_lines
+from logtally.streaming.stores import BatchStore, days_of
 
-KEY_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())])
+KEY_SCHEMA = T.StructType([
+    T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("day", T.StringType()),
+])
 
 
 class AccessLineCounterJob:
@@ -30,17 +33,26 @@ class AccessLineCounterJob:
         self.lookup = bounded_broadcast(lookup.cache())
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line")
-        seen = self.store.read("keys", KEY_SCHEMA).where(F.col("batch_id") < batch_id).select("file", "line_no")
-        fresh = lines.join(seen, ["file", "line_no"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        lines = batch.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line").withColumn(
+            "day", file_day()
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = None
         try:
-            self.store.write_batch("keys", fresh.select("file", "line_no"), batch_id)
+            seen = (
+                self.store.read("keys", KEY_SCHEMA)
+                .where((F.col("batch_id") < batch_id) & F.col("day").isin(days_of(lines)))
+                .select("file", "line_no")
+            )
+            fresh = lines.join(seen, ["file", "line_no"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+            self.store.write_batch("keys", fresh.select("file", "line_no", "day"), batch_id, partition_by=("day",))
             self.store.write_batch("rejects", rejected_lines(fresh), batch_id)
             events = as_events(parse_lines(fresh))
             enriched = enrich_for_counters(events, self.lookup, FOUR_METRICS, lookup_checked=True)
             self.store.write_batch("increments", count_keys(metric_keys(enriched, FOUR_METRICS)), batch_id)
         finally:
-            fresh.unpersist()
+            lines.unpersist()
+            if fresh is not None:
+                fresh.unpersist()
 
     def start(self, lines: DataFrame, trigger: dict | None = None):
         return (

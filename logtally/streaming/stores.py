@@ -64,9 +64,12 @@ class BatchStore:
     def path(self, kind: str) -> str:
         return f"{self.root}/{kind}"
 
-    def write_batch(self, kind: str, df: DataFrame, batch_id: int) -> None:
+    def write_batch(self, kind: str, df: DataFrame, batch_id: int, partition_by=()) -> None:
         """Write (or replace) batch ``batch_id``'s output of ``kind``."""
-        df.write.mode("overwrite").parquet(f"{self.path(kind)}/batch_id={int(batch_id)}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(kind)}/batch_id={int(batch_id)}")
 
     def has(self, kind: str) -> bool:
         return _exists(self.spark, self.path(kind))
@@ -125,15 +128,28 @@ class BatchStore:
         return self._summed(kind, None, by).where(F.col("count") > 0)
 
 
+def days_of(lines: DataFrame) -> list[str]:
+    """The distinct file days in a delivery: one value per log day, so a short list."""
+    from logtally.sources.access_lines import file_day
+
+    return sorted(r[0] for r in lines.select(file_day().alias("day")).distinct().collect())
+
+
 class LineStore:
-    """Log lines keyed by (file, line_no), each stored once however often delivered."""
+    """Log lines keyed by (file, line_no), each stored once however often delivered.
+
+    The store is partitioned by the day in the file name, and a delivery is
+    checked only against the days it contains, so a load reads a few days of
+    history rather than all of it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
+        """Stored lines with their ``day`` partition column."""
+        return self.spark.read.option("basePath", self.root).parquet(self.root)
 
     def append_new(self, delivered: DataFrame) -> None:
         """Add the lines of ``delivered`` that are not stored yet.
@@ -142,8 +158,12 @@ class LineStore:
         (file, line_no) drops lines already stored.  A load that fails part-way
         is repaired by running it again: lines it did write are skipped.
         """
+        from logtally.sources.access_lines import file_day
+
         lines = delivered.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line")
+        lines = lines.withColumn("day", file_day())
         if _exists(self.spark, self.root):
-            stored = self.read().select("file", "line_no")
+            days = days_of(lines)
+            stored = self.read().where(F.col("day").isin(days)).select("file", "line_no")
             lines = lines.join(stored, ["file", "line_no"], "left_anti")
-        lines.write.mode("append").parquet(self.root)
+        lines.write.mode("append").partitionBy("day").parquet(self.root)

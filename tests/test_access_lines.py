@@ -55,3 +55,25 @@ def test_line_store_keeps_each_line_once(spark, scratch_dir):
     stored = store.read()
     assert stored.count() == 9
     assert stored.select("file", "line_no").distinct().count() == 9
+
+
+def test_line_store_reads_only_delivered_days(spark, scratch_dir):
+    store = LineStore(spark, f"{scratch_dir}/lines")
+    # Made-up lines from two days and from a file without a date in its name.
+    first = spark.createDataFrame(
+        [("edge-001/access.log.2026-03-02", 1, "a"), ("edge-001/access.log.2026-03-03", 1, "b"), ("edge-001/x", 1, "c")],
+        "file string, line_no bigint, line string",
+    )
+    store.append_new(first)
+    again = spark.createDataFrame(
+        [("edge-001/access.log.2026-03-03", 1, "b"), ("edge-001/access.log.2026-03-03", 2, "d"), ("edge-001/x", 1, "c")],
+        "file string, line_no bigint, line string",
+    )
+    store.append_new(again)
+    rows = sorted((r["file"], r["line_no"], r["day"]) for r in store.read().collect())
+    assert rows == [
+        ("edge-001/access.log.2026-03-02", 1, "2026-03-02"),
+        ("edge-001/access.log.2026-03-03", 1, "2026-03-03"),
+        ("edge-001/access.log.2026-03-03", 2, "2026-03-03"),
+        ("edge-001/x", 1, "undated"),
+    ]

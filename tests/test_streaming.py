@@ -143,3 +143,28 @@ def test_compacting_the_same_batch_again_is_stable(spark, scratch_dir):
     job.store.compact("increments", 3)
     job.store.compact("increments", 3)
     assert _rows(job.totals()) == _batch_counts(spark, rows)
+
+
+def test_redelivered_log_lines_count_once_across_batches(spark, scratch_dir):
+    from logtally.plans.access_lines import LINE_KEYS
+    from logtally.operators.counters import log_counters as count_events
+    from logtally.sources.access_lines import as_events, distinct_lines, parse_lines
+    from logtally.streaming.access_lines import AccessLineCounterJob
+    from logtally.streaming.sources import file_stream
+
+    # Made-up server log lines; the second delivery repeats two lines of the first.
+    def line(i, status=200):
+        return f'10.{1 + i % 3}.0.{i} - - [02/Mar/2026:10:00:{i:02d} +0000] "GET /shop/toys/sku-{i % 4} HTTP/1.1" {status} 10 "-" "ua"'
+
+    first = [("edge-001/access.log.2026-03-02", i, line(i)) for i in range(1, 8)]
+    second = first[2:4] + [("edge-001/access.log.2026-03-02", i, line(i, 404)) for i in range(8, 12)]
+    folder = f"{scratch_dir}/lines"
+    for part in (first, second):
+        spark.createDataFrame(part, "file string, line_no bigint, line string").coalesce(1) \
+            .write.mode("append").parquet(folder)
+    job = AccessLineCounterJob(BatchStore(spark, f"{scratch_dir}/store"), _lookup(spark))
+    job.run_available(file_stream(spark, folder, max_files_per_trigger=1))
+    everything = spark.createDataFrame(first + second, "file string, line_no bigint, line string")
+    want = _rows(count_events(as_events(parse_lines(distinct_lines(everything))), _lookup(spark)))
+    assert _rows(job.totals()) == want
+    assert job.store.read("keys").select(*LINE_KEYS).count() == 11
