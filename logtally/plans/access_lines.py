@@ -14,6 +14,16 @@ from logtally.streaming.stores import LineStore
 LINE_KEYS = ("file", "line_no")
 
 
+#: The jobs of this module, each taking (spark, data_dir).
+JOBS = (
+    "load_access_lines_once",
+    "parse_access_lines",
+    "access_line_rejects",
+    "access_lines_common_log",
+    "access_line_counters",
+)
+
+
 def _distinct_lines(spark, data_dir):
     return lines_source.distinct_lines(read_table(spark, data_dir, ACCESS_LINES))
 

@@ -12,6 +12,20 @@ from logtally.session import new_work_dir
 from logtally.sources.tables import PRIOR_COUNTERS, read_table
 
 
+#: The jobs of this module, each taking (spark, data_dir).
+JOBS = (
+    "page_views",
+    "status_counts",
+    "referrer_counts",
+    "visits_by_country",
+    "log_volume_by_minute",
+    "batch_log_counters",
+    "merge_counters_into_store",
+    "windowed_counts",
+    "tumbling_window_counts",
+)
+
+
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per product page over the whole topic."""
     return counters.page_views(inputs.events(spark, data_dir, fields=counters.fields_for([counters.PAGE_VIEWS])))

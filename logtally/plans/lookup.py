@@ -8,6 +8,14 @@ from logtally.sources import lookup
 from logtally.sources.tables import IP_PREFIXES, read_table
 
 
+#: The jobs of this module, each taking (spark, data_dir).
+JOBS = (
+    "load_ip_lookup",
+    "ip_lookup_rejects",
+    "lookup_duplicate_prefixes",
+)
+
+
 def load_ip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One country per two-octet prefix; the last valid line for a prefix wins."""
     return lookup.load_ip_lookup(read_table(spark, data_dir, IP_PREFIXES))

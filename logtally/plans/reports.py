@@ -12,6 +12,30 @@ from logtally.operators.counters import referrer_counts as count_referrers
 from logtally.plans import inputs
 from logtally.plans.events import ENRICHED_EVENTS_SQL as _EV
 
+
+#: The jobs of this module, each taking (spark, data_dir).
+JOBS = (
+    "status_by_minute",
+    "visits_by_country_by_minute",
+    "page_views_by_minute",
+    "page_views_by_country",
+    "status_by_country",
+    "referrer_page_pairs",
+    "page_status_counts",
+    "top_pages",
+    "top_referrers",
+    "unknown_country_prefixes",
+    "client_request_counts",
+    "daily_unique_clients",
+    "bytes_served_by_page",
+    "approx_unique_clients_by_country",
+    "approx_unique_clients_by_page",
+    "approx_content_size_quantiles",
+    "approx_event_lag_quantiles",
+    "late_event_counts",
+)
+
+
 def _status_code():
     return F.col("status").cast("string").alias("status_code")
 

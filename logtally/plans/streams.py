@@ -27,6 +27,17 @@ from logtally.streaming.top_pages import TopPagesJob
 from logtally.streaming.windowed import windowed_stream, start_windowed_counts
 
 
+#: The jobs of this module, each taking (spark, data_dir).
+JOBS = (
+    "stream_log_counters",
+    "stream_volume_by_minute",
+    "stream_from_committed_offsets",
+    "stream_windowed_counts",
+    "approx_top_pages_stream",
+    "stream_access_line_counters",
+)
+
+
 def counter_job(spark: SparkSession, data_dir: str, metrics=FOUR_METRICS, store_root: str | None = None,
                 positions: DataFrame | None = None) -> LogCounterJob:
     """A counter job with the registry's latest schema and the stored lookup."""

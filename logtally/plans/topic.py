@@ -10,6 +10,16 @@ from logtally.session import new_work_dir
 from logtally.sources.tables import CONSUMER_OFFSETS, read_table
 
 
+#: The jobs of this module, each taking (spark, data_dir).
+JOBS = (
+    "partition_positions",
+    "offset_gaps",
+    "duplicate_payloads",
+    "peak_partition_rates",
+    "upsert_committed_offsets",
+)
+
+
 def partition_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next offset to read for each partition of the topic."""
     return topic_health.partition_positions(inputs.messages(spark, data_dir))
