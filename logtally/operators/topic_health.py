@@ -42,12 +42,12 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Holes in each partition's offsets: gap_from, gap_until (exclusive), missing.
 
     Offsets are ordered within blocks of ``block`` offsets; the gap between
-    neighbouring non-empty blocks is found from per-block minimum and maximum.
+    neighbouring non-empty blocks is found from per-block minimum and maximum,
+    which are aggregated map-side, so only the in-block ordering shuffles every
+    offset.  A repeated offset follows itself at distance 0 and is never a gap.
     """
-    present = (
-        messages.select("partition", "offset", F.floor(F.col("offset") / F.lit(block)).alias("block"))
-        .repartition("partition", "block")
-        .dropDuplicates(["partition", "block", "offset"])
+    present = messages.select(
+        "partition", "offset", F.floor(F.col("offset") / F.lit(block)).alias("block")
     )
     inside = Window.partitionBy("partition", "block").orderBy("offset")
     within = (
