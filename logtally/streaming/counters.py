@@ -29,11 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.counters import (
     FOUR_METRICS,
-    LOG_VOLUME_BY_MINUTE,
-    PAGE_VIEWS,
     VISITS_BY_COUNTRY,
     count_keys,
     enrich_for_counters,
+    event_rejects,
     fields_for,
     metric_keys,
 )
@@ -53,31 +52,6 @@ def ingestion_audit(decoded: DataFrame) -> DataFrame:
     )
 
 
-def event_rejects(enriched: DataFrame, metrics) -> DataFrame | None:
-    """Events that miss a key, once per missing key, in one pass over the batch.
-
-    Reasons: ``no page`` (a non-empty request line without a product part),
-    ``no prefix`` (a non-empty address without two parts) and ``no event time``
-    (a time text that does not parse, when minutes are counted).
-    """
-    checks = []
-    if PAGE_VIEWS in metrics:
-        checks.append(F.when((F.length("requestUri") > 0) & F.col("page").isNull(),
-                             F.struct(F.lit("no page").alias("reason"), F.col("requestUri").alias("detail"))))
-    if VISITS_BY_COUNTRY in metrics:
-        checks.append(F.when((F.length("ipv4") > 0) & F.col("prefix").isNull(),
-                             F.struct(F.lit("no prefix").alias("reason"), F.col("ipv4").alias("detail"))))
-    if LOG_VOLUME_BY_MINUTE in metrics:
-        checks.append(F.when(F.col("event_time").isNull(),
-                             F.struct(F.lit("no event time").alias("reason"), F.col("timestamp").alias("detail"))))
-    if not checks:
-        return None
-    missing = F.explode(F.array_compact(F.array(*checks))).alias("r")
-    return enriched.select("partition", "offset", "message_time", missing).select(
-        "partition", "offset", "message_time", "r.reason", "r.detail"
-    )
-
-
 class LogCounterJob:
     """Decode, enrich and count each micro-batch of the topic into a :class:`BatchStore`.
 
