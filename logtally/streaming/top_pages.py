@@ -61,22 +61,37 @@ class TopPagesJob:
         summary = self.store.read("summary", SUMMARY_SCHEMA).where(F.col("batch_id") == row["batch_id"])
         return summary.select("page", "count"), int(row["views"]), int(row["slack"])
 
+    def _cut(self, merged: DataFrame) -> int:
+        """The (capacity+1)-th largest count of ``merged``, or 0 if it has at most ``capacity`` pages.
+
+        Pages are counted per distinct count value (a histogram with map-side
+        partial aggregation); the largest ``capacity+1`` values of that
+        histogram always contain the answer, so at most that many rows reach
+        the driver however many pages a batch has.
+        """
+        hist = (
+            merged.groupBy("count").agg(F.count(F.lit(1)).alias("pages"))
+            .orderBy(F.col("count").desc())
+            .limit(self.capacity + 1)
+            .collect()
+        )
+        seen = 0
+        for row in hist:
+            seen += row["pages"]
+            if seen > self.capacity:
+                return int(row["count"])
+        return 0
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the summary and store the new state."""
         spark = batch.sparkSession
-        views = with_page(decoded_events(decode_messages(batch, self.schema_json))).where(F.col("page").isNotNull())
+        decoded = decode_messages(batch, self.schema_json, fields=("requestUri",))
+        views = with_page(decoded_events(decoded)).where(F.col("page").isNotNull())
         batch_counts = views.groupBy("page").agg(F.count(F.lit(1)).alias("count")).persist()
         try:
             summary, views_before, slack_before = self._state_before(batch_id)
             merged = summary.unionByName(batch_counts).groupBy("page").agg(F.sum("count").alias("count"))
-            # The (capacity+1)-th largest count, from a distributed top-n of capacity+1 rows.
-            top = (
-                merged.orderBy(F.col("count").desc(), F.col("page"))
-                .limit(self.capacity + 1)
-                .agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("low"))
-                .first()
-            )
-            cut = int(top["low"]) if top["n"] > self.capacity else 0
+            cut = self._cut(merged)
             batch_views = batch_counts.agg(F.sum("count")).first()[0] or 0
             kept = merged.select("page", (F.col("count") - F.lit(cut)).alias("count")).where(F.col("count") > 0)
             self.store.write_batch("summary", kept, batch_id)
