@@ -27,35 +27,35 @@ def with_prefix(events: DataFrame, address_col: str = "ipv4") -> DataFrame:
     return events.withColumn("prefix", F.when(F.length(addr) > 0, network_prefix(addr)))
 
 
+def _join_lookup(events: DataFrame, lookup: DataFrame, checked: bool) -> DataFrame:
+    """Left-join the lookup on the exact prefix text; adds ``_lookup_prefix`` and ``_lookup_country``."""
+    dim = lookup.select(F.col("prefix").alias("_lookup_prefix"), F.col("country").alias("_lookup_country"))
+    if not checked:
+        dim = bounded_broadcast(dim)
+    return events.join(dim, events["prefix"] == dim["_lookup_prefix"], "left")
+
+
+def _country():
+    return F.when(F.col("prefix").isNotNull(), F.coalesce(F.col("_lookup_country"), F.lit(UNKNOWN_COUNTRY)))
+
+
 def with_country(events: DataFrame, lookup: DataFrame, checked: bool = False) -> DataFrame:
     """Add ``country`` by exact prefix match; a miss is 'unknown country'.
 
     ``events`` must have ``prefix``.  ``lookup`` holds one row per prefix.
     Rows with a null prefix keep a null country.  The lookup is broadcast when
-    its size check passes; pass ``checked=True`` when the caller already hinted it.
+    its size check passes; pass ``checked=True`` when the caller already checked it.
     """
-    dim = lookup.select(F.col("prefix").alias("_lookup_prefix"), F.col("country").alias("_lookup_country"))
-    if not checked:
-        dim = bounded_broadcast(dim)
-    joined = events.join(dim, events["prefix"] == dim["_lookup_prefix"], "left")
-    country = F.when(
-        F.col("prefix").isNotNull(), F.coalesce(F.col("_lookup_country"), F.lit(UNKNOWN_COUNTRY))
-    )
-    return joined.withColumn("country", country).drop("_lookup_prefix", "_lookup_country")
+    joined = _join_lookup(events, lookup, checked)
+    return joined.withColumn("country", _country()).drop("_lookup_prefix", "_lookup_country")
 
 
-def with_matched_country(events: DataFrame, lookup: DataFrame) -> DataFrame:
+def with_matched_country(events: DataFrame, lookup: DataFrame, checked: bool = False) -> DataFrame:
     """Like :func:`with_country`, plus ``matched``: whether the lookup had the prefix."""
-    dim = bounded_broadcast(
-        lookup.select(F.col("prefix").alias("_lookup_prefix"), F.col("country").alias("_lookup_country"))
-    )
-    joined = events.join(dim, events["prefix"] == dim["_lookup_prefix"], "left")
+    joined = _join_lookup(events, lookup, checked)
     return (
         joined.withColumn("matched", F.col("_lookup_prefix").isNotNull())
-        .withColumn(
-            "country",
-            F.when(F.col("prefix").isNotNull(), F.coalesce(F.col("_lookup_country"), F.lit(UNKNOWN_COUNTRY))),
-        )
+        .withColumn("country", _country())
         .drop("_lookup_prefix", "_lookup_country")
     )
 

@@ -18,10 +18,3 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     splits skewed keys.
     """
     return F.broadcast(small) if small.count() <= max_rows else small
-
-
-def join_dimension(
-    facts: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Join ``facts`` to a dimension that is broadcast when its size allows."""
-    return facts.join(bounded_broadcast(small, max_rows), on, how)

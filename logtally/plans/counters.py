@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtally.operators import counters, windows
 from logtally.plans import inputs
@@ -88,11 +87,6 @@ def tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.windowed_counts(events, inputs.ip_lookup(spark, data_dir), slide=None)
 
 
-def log_counters_from(spark: SparkSession, events: DataFrame, data_dir: str) -> DataFrame:
-    """The four counters over a given set of events, with the stored lookup."""
-    return counters.log_counters(events, inputs.ip_lookup(spark, data_dir)).where(F.col("count") > 0)
-
-
 # The same jobs in DuckDB SQL over the raw tables (see logtally.plans.events), as an independent check.
 
 _FOUR_KEYS_SQL = f"""
