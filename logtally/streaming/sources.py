@@ -10,6 +10,7 @@ timestamp``.
 
 from __future__ import annotations
 
+import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,7 @@ def kafka_topic_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     **options,
 ) -> DataFrame:
     """The topic read from Kafka with Spark's Kafka source.
@@ -57,7 +59,10 @@ def kafka_topic_stream(
     ``max_offsets_per_trigger`` is a total over all partitions per micro-batch:
     a cap of r messages per second per partition with a t-second trigger over
     p partitions is ``r * t * p``.  ``starting_offsets`` may be a JSON map of
-    positions per partition (see :func:`starting_offsets_json`).  Needs the
+    positions per partition (see :func:`starting_offsets_json`).
+    ``min_partitions`` lets Spark split a large topic partition's offset range
+    over several tasks, so a partition holding most of the traffic (one
+    crawler's messages) does not become one long task.  Needs the
     spark-sql-kafka package on the classpath.
     """
     reader = (
@@ -68,6 +73,8 @@ def kafka_topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", int(min_partitions))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
@@ -79,7 +86,5 @@ def starting_offsets_json(positions: DataFrame, topic: str) -> str:
     The table has one row per topic partition, so collecting it is bounded by
     the partition count.
     """
-    import json
-
     rows = positions.select(F.col("partition").cast("int"), F.col("offset").cast("long")).collect()
     return json.dumps({topic: {str(r[0]): int(r[1]) for r in rows}})

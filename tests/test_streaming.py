@@ -168,3 +168,12 @@ def test_redelivered_log_lines_count_once_across_batches(spark, scratch_dir):
     want = _rows(count_events(as_events(parse_lines(distinct_lines(everything))), _lookup(spark)))
     assert _rows(job.totals()) == want
     assert job.store.read("keys").select(*LINE_KEYS).count() == 11
+
+
+def test_starting_offsets_json_from_positions(spark):
+    import json
+
+    from logtally.streaming.sources import starting_offsets_json
+
+    positions = spark.createDataFrame([(0, 592), (3, 0)], "partition bigint, offset bigint")
+    assert json.loads(starting_offsets_json(positions, "access_logs")) == {"access_logs": {"0": 592, "3": 0}}
