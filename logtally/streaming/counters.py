@@ -21,6 +21,7 @@ The stream itself holds no state; totals are sums over the stored increments.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -94,15 +95,16 @@ class LogCounterJob:
         return joined.where(keep).select(messages["*"])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write every output of one micro-batch, replacing an earlier attempt."""
+        """Write every output of one micro-batch, replacing an earlier attempt.
+
+        The batch is decoded once and kept while its four outputs are written
+        as concurrent Spark jobs; the batch is finished only when all succeeded.
+        """
         needed = fields_for(self.metrics, ("requestUri", "ipv4", "timestamp"))
         decoded = decode_messages(batch, self.schema_json, self.on_error, fields=needed).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            store = self.store
-            store.write_batch("batches", decoded.agg(F.count(F.lit(1)).alias("records")), batch_id)
-            store.write_batch("audit", ingestion_audit(decoded), batch_id)
             events = decoded_events(decoded)
             enriched = enrich_for_counters(events, self.lookup, self.metrics, lookup_checked=True,
                                            on_error=self.on_error)
@@ -112,10 +114,18 @@ class LogCounterJob:
             missing = event_rejects(enriched, self.metrics)
             if missing is not None:
                 rejects = rejects.unionByName(missing.withColumn("value", F.lit(None).cast("binary")))
-            store.write_batch("rejects", rejects, batch_id)
-            store.write_batch("increments", count_keys(metric_keys(enriched, self.metrics)), batch_id)
+            outputs = {
+                "batches": decoded.agg(F.count(F.lit(1)).alias("records")),
+                "audit": ingestion_audit(decoded),
+                "rejects": rejects,
+                "increments": count_keys(metric_keys(enriched, self.metrics)),
+            }
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                futures = [pool.submit(self.store.write_batch, kind, df, batch_id) for kind, df in outputs.items()]
+                for future in futures:
+                    future.result()
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                store.compact("increments", batch_id)
+                self.store.compact("increments", batch_id)
         finally:
             decoded.unpersist()
 
