@@ -106,9 +106,11 @@ def count_keys(keys: DataFrame, by=("metric", "key")) -> DataFrame:
     return keys.groupBy(*by).agg(F.count(F.lit(1)).alias("count"))
 
 
-def log_counters(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS, on_error: str = "quarantine") -> DataFrame:
+def log_counters(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS, on_error: str = "quarantine",
+                 lookup_checked: bool = False) -> DataFrame:
     """(metric, key, count) of the chosen metrics over ``events`` in one pass."""
-    return count_keys(metric_keys(enrich_for_counters(events, lookup, metrics, on_error=on_error), metrics))
+    enriched = enrich_for_counters(events, lookup, metrics, lookup_checked=lookup_checked, on_error=on_error)
+    return count_keys(metric_keys(enriched, metrics))
 
 
 def page_views(events: DataFrame) -> DataFrame:
@@ -123,8 +125,8 @@ def referrer_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("referrer").agg(F.count(F.lit(1)).alias("count"))
 
 
-def visits_by_country(events: DataFrame, lookup: DataFrame) -> DataFrame:
-    located = with_country(with_prefix(events), lookup)
+def visits_by_country(events: DataFrame, lookup: DataFrame, lookup_checked: bool = False) -> DataFrame:
+    located = with_country(with_prefix(events), lookup, checked=lookup_checked)
     return located.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -19,9 +19,10 @@ WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "5 seconds"
 
 
-def timed_metric_keys(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS) -> DataFrame:
+def timed_metric_keys(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS,
+                      lookup_checked: bool = False) -> DataFrame:
     """(metric, key, event_time) for every event with a parsed event time."""
-    enriched = enrich_for_counters(with_event_time(events), lookup, metrics)
+    enriched = enrich_for_counters(with_event_time(events), lookup, metrics, lookup_checked=lookup_checked)
     return metric_keys(enriched.where(F.col("event_time").isNotNull()), metrics, extra=("event_time",))
 
 
@@ -43,6 +44,7 @@ def count_in_windows(keys: DataFrame, length: str = WINDOW_LENGTH, slide: str |
 
 
 def windowed_counts(events: DataFrame, lookup: DataFrame, length: str = WINDOW_LENGTH,
-                    slide: str | None = WINDOW_SLIDE) -> DataFrame:
+                    slide: str | None = WINDOW_SLIDE, lookup_checked: bool = False) -> DataFrame:
     """The four counters per event-time window; nothing is dropped as late."""
-    return count_in_windows(timed_metric_keys(events, lookup), length, slide)
+    keys = timed_metric_keys(events, lookup, lookup_checked=lookup_checked)
+    return count_in_windows(keys, length, slide)

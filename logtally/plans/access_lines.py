@@ -53,7 +53,7 @@ def access_lines_common_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_line_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters backfilled from the server log lines in one batch."""
     events = lines_source.as_events(parse_access_lines(spark, data_dir))
-    return counters.log_counters(events, inputs.ip_lookup(spark, data_dir))
+    return counters.log_counters(events, inputs.ip_lookup(spark, data_dir), lookup_checked=True)
 
 
 # The same results in SQL over the raw ``access_lines`` table, as an independent check.

@@ -43,7 +43,7 @@ def referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per country of the client address, 'unknown country' for misses."""
     return counters.visits_by_country(
-        inputs.events(spark, data_dir, fields=("ipv4",)), inputs.ip_lookup(spark, data_dir)
+        inputs.events(spark, data_dir, fields=("ipv4",)), inputs.ip_lookup(spark, data_dir), lookup_checked=True
     )
 
 
@@ -55,7 +55,9 @@ def log_volume_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five counters in one pass over the topic as a static table."""
     events = inputs.events(spark, data_dir, fields=counters.fields_for(counters.FIVE_METRICS))
-    return counters.log_counters(events, inputs.ip_lookup(spark, data_dir), counters.FIVE_METRICS)
+    return counters.log_counters(
+        events, inputs.ip_lookup(spark, data_dir), counters.FIVE_METRICS, lookup_checked=True
+    )
 
 
 def merge_counters(stored: DataFrame, new: DataFrame, target: str) -> DataFrame:
@@ -78,13 +80,13 @@ def merge_counters_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters over 30 s event-time windows sliding by 5 s."""
     events = inputs.events(spark, data_dir, fields=counters.fields_for(counters.FIVE_METRICS))
-    return windows.windowed_counts(events, inputs.ip_lookup(spark, data_dir))
+    return windows.windowed_counts(events, inputs.ip_lookup(spark, data_dir), lookup_checked=True)
 
 
 def tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters over non-overlapping 30 s event-time windows."""
     events = inputs.events(spark, data_dir, fields=counters.fields_for(counters.FIVE_METRICS))
-    return windows.windowed_counts(events, inputs.ip_lookup(spark, data_dir), slide=None)
+    return windows.windowed_counts(events, inputs.ip_lookup(spark, data_dir), slide=None, lookup_checked=True)
 
 
 # The same jobs in DuckDB SQL over the raw tables (see logtally.plans.events), as an independent check.

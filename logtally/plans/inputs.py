@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.operators.joins import bounded_broadcast
 from logtally.sources import lookup as lookup_source
 from logtally.sources.registry import fetch_latest_schema
 from logtally.sources.tables import IP_PREFIXES, LOG_MESSAGES, SCHEMA_REGISTRY, read_table
@@ -32,5 +33,10 @@ def events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, field
 
 
 def ip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One country per prefix from the lookup file."""
-    return lookup_source.load_ip_lookup(read_table(spark, data_dir, IP_PREFIXES))
+    """One country per prefix from the lookup file, already through its broadcast size check.
+
+    A lookup has at most one row per line of its file, so the file's line
+    count bounds it.
+    """
+    lines = read_table(spark, data_dir, IP_PREFIXES)
+    return bounded_broadcast(lookup_source.load_ip_lookup(lines), bound=lines)

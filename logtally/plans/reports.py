@@ -46,7 +46,7 @@ def _paged(spark, data_dir):
 
 def _located(spark, data_dir, events=None):
     ev = events if events is not None else inputs.events(spark, data_dir)
-    located = enrich.with_country(enrich.with_prefix(ev), inputs.ip_lookup(spark, data_dir))
+    located = enrich.with_country(enrich.with_prefix(ev), inputs.ip_lookup(spark, data_dir), checked=True)
     return located.where(F.col("country").isNotNull())
 
 
@@ -106,7 +106,7 @@ def top_referrers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 def unknown_country_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefixes seen in traffic that the lookup lacks, with events and distinct clients."""
     ev = enrich.with_prefix(inputs.events(spark, data_dir)).where(F.col("prefix").isNotNull())
-    missed = enrich.with_matched_country(ev, inputs.ip_lookup(spark, data_dir)).where(~F.col("matched"))
+    missed = enrich.with_matched_country(ev, inputs.ip_lookup(spark, data_dir), checked=True).where(~F.col("matched"))
     return missed.groupBy("prefix").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("clientId").alias("clients")
     )
