@@ -131,7 +131,13 @@ class LogCounterJob:
 
     def start(self, messages: DataFrame, trigger: dict | None = None,
               process: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-        """Start the stream over ``messages`` with its checkpoint under the store root."""
+        """Start the stream over ``messages`` with its checkpoint under the store root.
+
+        A store that holds counts but no checkpoint is refused: a new checkpoint
+        would number batches from 0 again and replace the stored ones.
+        """
+        if self.store.has("increments") and not self.store.has("_checkpoint"):
+            raise RuntimeError(f"{self.store.root} holds counts without a checkpoint; use a new store folder")
         return (
             self.select_unread(messages)
             .writeStream.foreachBatch(process or self.process_batch)

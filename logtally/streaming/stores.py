@@ -94,24 +94,29 @@ class BatchStore:
             done = [n for n in done if n < before]
         return done[-1] if done else None
 
+    def finished_batches(self, kind: str, after: int | None = None) -> list[int]:
+        """Batch ids of ``kind`` whose write finished (``_SUCCESS``), above ``after``."""
+        done = _complete_children(self.spark, self.path(kind), "batch_id=")
+        return [b for b in done if after is None or b > after]
+
     def _summed(self, kind: str, upto: int | None, by) -> DataFrame:
-        """Batches up to ``upto`` (all if None) summed per ``by``, starting from a snapshot.
+        """Finished batches up to ``upto`` (all if None) summed per ``by``, from a snapshot.
 
         The snapshot used lies strictly before ``upto``, so a compaction never
-        reads the snapshot it is about to replace.
+        reads the snapshot it is about to replace.  Only batch folders whose
+        write finished are read, so a batch cut off mid-write never counts; its
+        replay writes it again.
         """
-        inc = self.read(kind, COUNT_SCHEMA)
         cols = [*by, F.col("count").cast("bigint").alias("count")]
-        parts = inc.select(*cols)
         snapshot = self.latest_snapshot(kind, upto)
+        batches = [b for b in self.finished_batches(kind, snapshot) if upto is None or b <= upto]
+        parts = self.spark.createDataFrame([], COUNT_SCHEMA).select(*cols)
+        if batches:
+            paths = [f"{self.path(kind)}/batch_id={b}" for b in batches]
+            parts = self.spark.read.option("basePath", self.path(kind)).parquet(*paths).select(*cols)
         if snapshot is not None:
-            later = inc.where(F.col("batch_id") > snapshot)
-            if upto is not None:
-                later = later.where(F.col("batch_id") <= upto)
             base = self.spark.read.parquet(self.snapshot_path(kind, snapshot))
-            parts = base.select(*cols).unionByName(later.select(*cols))
-        elif upto is not None:
-            parts = inc.where(F.col("batch_id") <= upto).select(*cols)
+            parts = base.select(*cols).unionByName(parts)
         return parts.groupBy(*by).agg(F.sum("count").cast("bigint").alias("count"))
 
     def compact(self, kind: str = "increments", upto: int = 0, by=("metric", "key")) -> None:

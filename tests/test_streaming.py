@@ -177,3 +177,24 @@ def test_starting_offsets_json_from_positions(spark):
 
     positions = spark.createDataFrame([(0, 592), (3, 0)], "partition bigint, offset bigint")
     assert json.loads(starting_offsets_json(positions, "access_logs")) == {"access_logs": {"0": 592, "3": 0}}
+
+
+def test_unfinished_batch_folder_is_not_counted_and_orphan_store_is_refused(spark, scratch_dir):
+    rows = make_messages(n=120, seed=51)
+    folder = write_files(spark, rows, f"{scratch_dir}/topic", pieces=2)
+    store = BatchStore(spark, f"{scratch_dir}/store")
+    job = LogCounterJob(store, EVENT_SCHEMA, _lookup(spark))
+    job.run_available(file_topic_stream(spark, folder, max_files_per_trigger=1))
+    want = _batch_counts(spark, rows)
+    # Made-up leftovers of a write cut off before it finished: data files but no success marker.
+    spark.createDataFrame([("status_counter", "200", 10**6)], "metric string, key string, count bigint") \
+        .write.parquet(f"{scratch_dir}/partial")
+    import shutil
+    shutil.copytree(f"{scratch_dir}/partial", store.path("increments") + "/batch_id=7",
+                    ignore=shutil.ignore_patterns("_SUCCESS"))
+    assert _rows(job.totals()) == want
+    orphan = BatchStore(spark, f"{scratch_dir}/orphan")
+    spark.createDataFrame([("status_counter", "200", 1)], "metric string, key string, count bigint") \
+        .write.parquet(orphan.path("increments") + "/batch_id=0")
+    with pytest.raises(RuntimeError, match="without a checkpoint"):
+        LogCounterJob(orphan, EVENT_SCHEMA, _lookup(spark)).start(file_topic_stream(spark, folder))
