@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 #: Register width of the distinct-count sketches: 2**14 slots give about
 #: 0.8% relative error, and groups below about 1,500 values are counted exactly.
 HLL_LG_K = 14
-#: Accuracy of the quantile sketches: rank error at most 1/accuracy of the group.
+#: Accuracy of the quantile sketches: rank error at most 1/accuracy of the group,
+#: ten times finer than the 0.1% the lag report needs; the sketch stays small per group.
 QUANTILE_ACCURACY = 10_000
 
 

@@ -158,9 +158,7 @@ def approx_content_size_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_event_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate lag percentiles per partition, to choose a watermark delay."""
     timed = enrich.with_event_time(inputs.events(spark, data_dir)).where(F.col("lag_seconds").isNotNull())
-    return reports.approx_quantiles(
-        timed, "partition", "lag_seconds", {"p50": 0.5, "p99": 0.99, "p999": 0.999}, accuracy=100_000
-    )
+    return reports.approx_quantiles(timed, "partition", "lag_seconds", {"p50": 0.5, "p99": 0.99, "p999": 0.999})
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
