@@ -10,6 +10,8 @@ current one, so a replayed batch counts its lines again exactly once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +46,17 @@ class AccessLineCounterJob:
                 .select("file", "line_no")
             )
             fresh = lines.join(seen, ["file", "line_no"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-            self.store.write_batch("keys", fresh.select("file", "line_no", "day"), batch_id, partition_by=("day",))
-            self.store.write_batch("rejects", rejected_lines(fresh), batch_id)
             events = as_events(parse_lines(fresh))
             enriched = enrich_for_counters(events, self.lookup, FOUR_METRICS, lookup_checked=True)
-            self.store.write_batch("increments", count_keys(metric_keys(enriched, FOUR_METRICS)), batch_id)
+            writes = [
+                ("keys", fresh.select("file", "line_no", "day"), ("day",)),
+                ("rejects", rejected_lines(fresh), ()),
+                ("increments", count_keys(metric_keys(enriched, FOUR_METRICS)), ()),
+            ]
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                futures = [pool.submit(self.store.write_batch, kind, df, batch_id, parts) for kind, df, parts in writes]
+                for future in futures:
+                    future.result()
         finally:
             lines.unpersist()
             if fresh is not None:
