@@ -9,6 +9,7 @@ from logtally.functions.address import network_prefix
 from logtally.functions.request import page_of_request
 from logtally.functions.timefmt import lag_seconds, parse_common_log_time, utc_day_text, utc_minute_text
 
+# Made-up request lines, addresses and times covering the edge cases of each rule.
 PAGES = [
     ("GET /shop/view/p1 HTTP/1.1", "p1"),
     ("GET /shop/view/p1/reviews HTTP/1.1", "p1"),

@@ -15,6 +15,7 @@ ERRORS = (PySparkException, Py4JJavaError)
 
 
 def _event(**overrides):
+    """A made-up event payload; ``overrides`` damage one field."""
     record = {"ipv4": "10.1.2.3", "clientId": "c-1", "timestamp": "", "requestUri": "GET /shop/a/b HTTP/1.1",
               "status": 200, "contentSize": 1, "referrer": "-", "useragent": "u"}
     record.update(overrides)

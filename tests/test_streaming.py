@@ -15,6 +15,7 @@ from tests.topic_fixture import EVENT_SCHEMA, LOOKUP, MESSAGE_SCHEMA, make_messa
 
 
 def _lookup(spark):
+    """The made-up prefix lookup of the test topic."""
     return spark.createDataFrame(LOOKUP, "prefix string, country string")
 
 

@@ -14,6 +14,7 @@ def _messages(spark, rows):
 
 
 def _random_topic(seed=7):
+    """A made-up topic: random offsets with holes, null payloads and a copied row."""
     rng = random.Random(seed)
     rows = []
     base = dt.datetime(2026, 3, 2, 12, 0, 0)
