@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import counters, views
 from logtally.plans import inputs
+from logtally.plans.outputs import write_outputs
 from logtally.session import new_work_dir
 from logtally.sources import access_lines as lines_source
 from logtally.sources.tables import ACCESS_LINES, read_table
@@ -35,9 +36,24 @@ def load_access_lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("file", "line_no", "line")
 
 
+def parse_lines_to_tables(spark: SparkSession, lines: DataFrame) -> str:
+    """Parse distinct log lines into a records table and a rejects table; return their folder."""
+    target = new_work_dir(spark, "parsed-lines")
+    write_outputs(lines, {
+        f"{target}/records": lines_source.parse_lines(lines),
+        f"{target}/rejects": lines_source.rejected_lines(lines),
+    })
+    return target
+
+
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid combined- or common-format lines as combined-log records."""
-    return lines_source.parse_lines(_distinct_lines(spark, data_dir))
+    """Valid combined- or common-format lines as combined-log records; invalid ones go to rejects.
+
+    Each distinct file line is parsed once: valid lines are written to a
+    records table and the others, verbatim, to a rejects table beside it.
+    """
+    target = parse_lines_to_tables(spark, _distinct_lines(spark, data_dir))
+    return spark.read.parquet(f"{target}/records")
 
 
 def access_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +63,12 @@ def access_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_lines_common_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed lines as access-log records with method, URI and protocol split out."""
-    return views.access_log(parse_access_lines(spark, data_dir), keys=LINE_KEYS)
+    return views.access_log(lines_source.parse_lines(_distinct_lines(spark, data_dir)), keys=LINE_KEYS)
 
 
 def access_line_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters backfilled from the server log lines in one batch."""
-    events = lines_source.as_events(parse_access_lines(spark, data_dir))
+    events = lines_source.as_events(lines_source.parse_lines(_distinct_lines(spark, data_dir)))
     return counters.log_counters(events, inputs.ip_lookup(spark, data_dir), lookup_checked=True)
 
 
