@@ -49,9 +49,10 @@ def enrich_for_counters(events: DataFrame, lookup: DataFrame | None, metrics=FOU
     """Add the key columns the chosen metrics need.
 
     ``lookup_checked`` says the lookup already went through its broadcast size
-    check.  With ``on_error="fail"`` a non-empty request line without a page or
-    a non-empty address without a prefix fails the job; by default such an
-    event is only left out of that one metric.
+    check.  With ``on_error="fail"`` a non-empty request line without a page, a
+    non-empty address without a prefix or (when minutes are counted) a time
+    text that does not parse fails the job; by default such an event is only
+    left out of that one metric.
     """
     fail = check_mode(on_error) == "fail"
     out = events
@@ -72,6 +73,11 @@ def enrich_for_counters(events: DataFrame, lookup: DataFrame | None, metrics=FOU
         out = with_country(out, lookup, checked=lookup_checked)
     if LOG_VOLUME_BY_MINUTE in metrics:
         out = with_event_time(out)
+        if fail:
+            out = out.where(fail_if(
+                F.col("event_time").isNull(),
+                F.concat(F.lit("event time without the common-log form: "), F.col("timestamp")),
+            ))
     return out
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from logtally.operators.enrich import with_page
 from logtally.sources.topic import decode_messages, decoded_events
-from logtally.streaming.stores import BatchStore, _exists
+from logtally.streaming.stores import BatchStore
 
 #: Counters kept.  With 10,000 counters every page above 1% of views is
 #: guaranteed a place in the top 100, and estimates are within N/10,001.
@@ -46,19 +46,17 @@ class TopPagesJob:
         self.capacity = int(capacity)
 
     def _state_before(self, batch_id: int | None):
-        """(summary, views, slack) as stored by the latest batch before ``batch_id``."""
+        """(summary, views, slack) as stored by the latest finished batch before ``batch_id``.
+
+        Only that one batch's folders are read, however many batches ran.
+        """
         spark = self.store.spark
-        empty = spark.createDataFrame([], SUMMARY_SCHEMA)
-        if not _exists(spark, self.store.path("meta")):
-            return empty, 0, 0
-        meta = self.store.read("meta")
-        if batch_id is not None:
-            meta = meta.where(F.col("batch_id") < batch_id)
-        last = meta.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        if not last:
-            return empty, 0, 0
-        row = last[0]
-        summary = self.store.read("summary", SUMMARY_SCHEMA).where(F.col("batch_id") == row["batch_id"])
+        done = [b for b in self.store.finished_batches("meta") if batch_id is None or b < batch_id]
+        if not done:
+            return spark.createDataFrame([], SUMMARY_SCHEMA), 0, 0
+        last = done[-1]
+        row = spark.read.parquet(f"{self.store.path('meta')}/batch_id={last}").first()
+        summary = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.store.path('summary')}/batch_id={last}")
         return summary.select("page", "count"), int(row["views"]), int(row["slack"])
 
     def _cut(self, merged: DataFrame) -> int:

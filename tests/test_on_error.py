@@ -52,3 +52,15 @@ def test_event_without_key_fails_in_strict_mode(spark, bad):
     assert lenient[("status_counter", "200")] == 2
     with pytest.raises(ERRORS, match="without a"):
         log_counters(events, _lookup(spark), on_error="fail").collect()
+
+
+def test_unparsed_event_time_fails_in_strict_mode(spark):
+    from logtally.operators.counters import FIVE_METRICS
+
+    events = decoded_events(decode_messages(
+        _topic(spark, [_event(timestamp="02/Mar/2026:13:45:07 +0000"), _event(timestamp="2026-03-02T13:45:07Z")]),
+        EVENT_SCHEMA,
+    ))
+    assert log_counters(events, _lookup(spark), FIVE_METRICS).count() > 0
+    with pytest.raises(ERRORS, match="event time"):
+        log_counters(events, _lookup(spark), FIVE_METRICS, on_error="fail").collect()
