@@ -1,6 +1,6 @@
 """Run one named job and write its result.
 
-    spark-submit --py-files logtally.zip -m logtally <job> <data_dir> <output> [--format parquet]
+    spark-submit --py-files logtally.zip logtally/__main__.py <job> <data_dir> <output> [--format parquet]
     python -m logtally --list
 
 The session comes from the submitting environment; results are written with
