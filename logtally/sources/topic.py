@@ -108,10 +108,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def decode_messages(messages: DataFrame, schema_json: str, on_error: str = "quarantine",
