@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 
 from logtally.operators import topic_health
 
@@ -80,3 +83,24 @@ def test_positions_never_move_back(spark):
     rows = [(0, 10, b"x", dt.datetime(2026, 3, 2)), (1, 7, None, dt.datetime(2026, 3, 2)), (2, 0, b"", dt.datetime(2026, 3, 2))]
     got = {r[0]: r[1] for r in topic_health.upsert_positions(stored, _messages(spark, rows)).collect()}
     assert got == {0: 50, 1: 8, 2: 1, 9: 4}
+
+
+topics = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40)), min_size=1, max_size=80)
+
+
+@settings(max_examples=12, deadline=None)
+@given(topics, st.integers(1, 8))
+def test_gaps_and_ranks_for_any_block_size(spark, pairs, block):
+    rows = [(p, o, b"x", dt.datetime(2026, 3, 2)) for p, o in pairs]
+    df = _messages(spark, rows)
+    got_gaps = {tuple(r) for r in topic_health.offset_gaps(df, block=block).collect()}
+    want_gaps = set()
+    for p in {r[0] for r in rows}:
+        offs = sorted({o for q, o in pairs if q == p})
+        want_gaps |= {(p, a + 1, b, b - a - 1) for a, b in zip(offs, offs[1:]) if b > a + 1}
+    assert got_gaps == want_gaps
+    unique = _messages(spark, [(p, o, b"x", dt.datetime(2026, 3, 2)) for p, o in set(pairs)])
+    ranks = {(r["partition"], r["offset"]): r["rank"] for r in topic_health.offset_ranks(unique, block=block).collect()}
+    for p in {r[0] for r in rows}:
+        for i, o in enumerate(sorted({o for q, o in pairs if q == p}), 1):
+            assert ranks[(p, o)] == i
