@@ -6,7 +6,6 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-
 from logtally.operators import topic_health
 
 SCHEMA = "partition bigint, offset bigint, value binary, timestamp timestamp"
