@@ -1,0 +1 @@
+"""Column expressions: product page, network prefix, common-log time and UTC keys."""

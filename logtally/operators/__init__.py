@@ -1,0 +1 @@
+"""DataFrame operators: enrichment, counters, windows, reports, topic health, joins and views."""
