@@ -15,6 +15,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _dir_and_filter(spark: SparkSession, path: str):
@@ -28,10 +29,15 @@ def _dir_and_filter(spark: SparkSession, path: str):
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """Stream the files under ``path`` (or the single file ``path``) in arrival order."""
+                fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Stream the files under ``path`` (or the single file ``path``) in arrival order.
+
+    Without ``schema`` the schema is read from the files already there; give
+    it for a landing folder that may still be empty.
+    """
     folder, name = _dir_and_filter(spark, path)
-    schema = spark.read.format(fmt).load(path).schema
+    if schema is None:
+        schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)
@@ -40,9 +46,22 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.load(folder)
 
 
-def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as landed Parquet files with message-queue columns."""
-    return file_stream(spark, path, max_files_per_trigger)
+#: Columns of a topic landed as files, as the message-queue source delivers them.
+TOPIC_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("timestampType", T.IntegerType()),
+])
+
+
+def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      schema: T.StructType | None = None) -> DataFrame:
+    """The topic as landed Parquet files with message-queue columns (see :data:`TOPIC_SCHEMA`)."""
+    return file_stream(spark, path, max_files_per_trigger, schema=schema)
 
 
 def kafka_topic_stream(

@@ -199,3 +199,18 @@ def test_unfinished_batch_folder_is_not_counted_and_orphan_store_is_refused(spar
         .write.parquet(orphan.path("increments") + "/batch_id=0")
     with pytest.raises(RuntimeError, match="without a checkpoint"):
         LogCounterJob(orphan, EVENT_SCHEMA, _lookup(spark)).start(file_topic_stream(spark, folder))
+
+
+def test_stream_can_start_on_an_empty_landing_folder(spark, scratch_dir):
+    import os
+
+    from logtally.streaming.sources import TOPIC_SCHEMA
+
+    folder = f"{scratch_dir}/landing"
+    os.makedirs(folder)
+    job = LogCounterJob(BatchStore(spark, f"{scratch_dir}/store"), EVENT_SCHEMA, _lookup(spark))
+    job.run_available(file_topic_stream(spark, folder, schema=TOPIC_SCHEMA))
+    rows = make_messages(n=50, seed=61)
+    write_files(spark, rows, folder, pieces=1)
+    job.run_available(file_topic_stream(spark, folder, schema=TOPIC_SCHEMA))
+    assert _rows(job.totals()) == _batch_counts(spark, rows)
