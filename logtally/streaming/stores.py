@@ -168,7 +168,7 @@ class LineStore:
         lines = delivered.dropDuplicates(["file", "line_no"]).select("file", "line_no", "line")
         lines = lines.withColumn("day", file_day())
         if _exists(self.spark, self.root):
-            days = days_of(lines)
+            days = days_of(delivered)
             stored = self.read().where(F.col("day").isin(days)).select("file", "line_no")
             lines = lines.join(stored, ["file", "line_no"], "left_anti")
         lines.write.mode("append").partitionBy("day").parquet(self.root)
