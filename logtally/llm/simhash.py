@@ -3,9 +3,9 @@
 Fingerprints link when at most ``MAX_BITS`` of their 64 bits differ.  Links are
 found on a grid: a fingerprint maps to the bit counts of its 32 two-bit
 segments, and the Manhattan distance between two such vectors is never above
-the number of differing bits.  The segments form seven groups.  If the distance
-is at most four, at least three groups have equal counts, so linked fingerprints
-share one of the 35 cells that three groups' counts make.  Within a cell the
+the number of differing bits.  The segments form eight groups.  If the distance
+is at most four, at least four groups have equal counts, so linked fingerprints
+share one of the 70 cells that four groups' counts make.  Within a cell the
 fingerprints themselves are compared.
 
 A cell emits only enough links to connect what is connected, never all pairs,
@@ -28,8 +28,8 @@ from logtally.llm.tables import documents, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-#: Groups of segments whose counts must be equal for a shared cell.
-EQUAL_GROUPS = 3
+#: Groups of segments whose counts must be equal for a shared cell.  More make finer and more numerous cells.
+EQUAL_GROUPS = 4
 #: Cells with more fingerprints than this are compared block by block.
 BLOCK = 4096
 
