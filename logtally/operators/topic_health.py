@@ -87,7 +87,7 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         F.min("timestamp").alias("t0"),
         F.max("timestamp").alias("t1"),
     )
-    return groups.where(F.col("copies") >= 2).select(
+    return groups.where(F.col("first_offset") < F.col("last_offset")).select(
         "partition",
         "first_offset",
         "copies",

@@ -2,14 +2,14 @@
 
 Windows are aligned to whole multiples of their slide since 1970-01-01 UTC:
 with a 30 s length and a 5 s slide every event lies in six windows, with a
-30 s slide in exactly one.  Spark expands each event into its windows inside
-the map-side partial aggregation, so only (metric, key, window) partial counts
-are shuffled.
+30 s slide in exactly one.  Overlapping windows are sums of the slides they span, so
+events are first counted once per slide, and only these counts are spread over
+the windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.counters import FOUR_METRICS, enrich_for_counters, metric_keys
@@ -27,12 +27,15 @@ def timed_metric_keys(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS
 
 
 def count_in_windows(keys: DataFrame, length: str = WINDOW_LENGTH, slide: str | None = WINDOW_SLIDE,
-                     time_col: str = "event_time") -> DataFrame:
-    """(metric, key, window_start, window_end, count) over windows of ``length`` every ``slide``."""
+                     time_col: str = "event_time", count: Column | None = None) -> DataFrame:
+    """(metric, key, window_start, window_end, count) over windows of ``length`` every ``slide``.
+
+    ``count`` is the aggregate that counts a window's rows, by default their number.
+    """
     win = F.window(time_col, length, slide) if slide else F.window(time_col, length)
     return (
         keys.groupBy(win.alias("w"), "metric", "key")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg((F.count(F.lit(1)) if count is None else count).alias("count"))
         .select(
             "metric",
             "key",
@@ -45,6 +48,12 @@ def count_in_windows(keys: DataFrame, length: str = WINDOW_LENGTH, slide: str |
 
 def windowed_counts(events: DataFrame, lookup: DataFrame, length: str = WINDOW_LENGTH,
                     slide: str | None = WINDOW_SLIDE, lookup_checked: bool = False) -> DataFrame:
-    """The four counters per event-time window; nothing is dropped as late."""
+    """The four counters per event-time window; nothing is dropped as late.
+
+    ``length`` must be a multiple of ``slide``.
+    """
     keys = timed_metric_keys(events, lookup, lookup_checked=lookup_checked)
-    return count_in_windows(keys, length, slide)
+    if not slide:
+        return count_in_windows(keys, length, slide)
+    per_slide = count_in_windows(keys, slide, None).withColumnRenamed("count", "events")
+    return count_in_windows(per_slide, length, slide, "window_start", F.sum("events"))

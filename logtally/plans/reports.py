@@ -40,12 +40,14 @@ def _status_code():
     return F.col("status").cast("string").alias("status_code")
 
 
-def _paged(spark, data_dir):
-    return enrich.with_page(inputs.events(spark, data_dir)).where(F.col("page").isNotNull())
+def _paged(spark, data_dir, *more):
+    """Events that have a page, with their request line and ``more`` event fields."""
+    return enrich.with_page(inputs.events(spark, data_dir, fields=("requestUri", *more))).where(F.col("page").isNotNull())
 
 
-def _located(spark, data_dir, events=None):
-    ev = events if events is not None else inputs.events(spark, data_dir)
+def _located(spark, data_dir, *more, events=None):
+    """Events that have a country, with their address and ``more`` event fields."""
+    ev = events if events is not None else inputs.events(spark, data_dir, fields=("ipv4", *more))
     located = enrich.with_country(enrich.with_prefix(ev), inputs.ip_lookup(spark, data_dir), checked=True)
     return located.where(F.col("country").isNotNull())
 
@@ -56,56 +58,56 @@ def _timed(df):
 
 def status_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per UTC event-time minute and status, for error-rate monitoring."""
-    timed = _timed(inputs.events(spark, data_dir))
+    timed = _timed(inputs.events(spark, data_dir, fields=("timestamp", "status")))
     return reports.count_by(timed, utc_minute_text(F.col("event_time")).alias("minute"), _status_code())
 
 
 def visits_by_country_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per UTC event-time minute and country."""
-    timed = _timed(_located(spark, data_dir))
+    timed = _timed(_located(spark, data_dir, "timestamp"))
     return reports.count_by(timed, utc_minute_text(F.col("event_time")).alias("minute"), "country")
 
 
 def page_views_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per UTC event-time minute and page."""
-    timed = _timed(_paged(spark, data_dir))
+    timed = _timed(_paged(spark, data_dir, "timestamp"))
     return reports.count_by(timed, utc_minute_text(F.col("event_time")).alias("minute"), "page")
 
 
 def page_views_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per country and page."""
-    return reports.count_by(_located(spark, data_dir, _paged(spark, data_dir)), "country", "page")
+    return reports.count_by(_located(spark, data_dir, events=_paged(spark, data_dir, "ipv4")), "country", "page")
 
 
 def status_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per country and status."""
-    return reports.count_by(_located(spark, data_dir), "country", _status_code())
+    return reports.count_by(_located(spark, data_dir, "status"), "country", _status_code())
 
 
 def referrer_page_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per referrer and landing page."""
-    return reports.count_by(_paged(spark, data_dir), "referrer", "page")
+    return reports.count_by(_paged(spark, data_dir, "referrer"), "referrer", "page")
 
 
 def page_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per page and status, to find failing product pages."""
-    return reports.count_by(_paged(spark, data_dir), "page", _status_code())
+    return reports.count_by(_paged(spark, data_dir, "status"), "page", _status_code())
 
 
 def top_pages(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most viewed pages, ties by page."""
-    return reports.top_ranked(count_pages(inputs.events(spark, data_dir)), "page", n)
+    return reports.top_ranked(count_pages(inputs.events(spark, data_dir, fields=("requestUri",))), "page", n)
 
 
 def top_referrers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` referrers bringing most events, without '-' and ''."""
-    counts = count_referrers(inputs.events(spark, data_dir)).where(~F.col("referrer").isin("-", ""))
+    counts = count_referrers(inputs.events(spark, data_dir, fields=("referrer",))).where(~F.col("referrer").isin("-", ""))
     return reports.top_ranked(counts, "referrer", n)
 
 
 def unknown_country_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefixes seen in traffic that the lookup lacks, with events and distinct clients."""
-    ev = enrich.with_prefix(inputs.events(spark, data_dir)).where(F.col("prefix").isNotNull())
+    ev = enrich.with_prefix(inputs.events(spark, data_dir, fields=("ipv4", "clientId"))).where(F.col("prefix").isNotNull())
     missed = enrich.with_matched_country(ev, inputs.ip_lookup(spark, data_dir), checked=True).where(~F.col("matched"))
     return missed.groupBy("prefix").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("clientId").alias("clients")
@@ -114,7 +116,7 @@ def unknown_country_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: events, distinct non-empty addresses, first and last message time."""
-    ev = inputs.events(spark, data_dir)
+    ev = inputs.events(spark, data_dir, fields=("clientId", "ipv4"))
     return ev.groupBy("clientId").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct(F.when(F.length("ipv4") > 0, F.col("ipv4"))).alias("addresses"),
@@ -125,7 +127,7 @@ def client_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct clients and events per UTC event-time day and country."""
-    timed = _timed(_located(spark, data_dir))
+    timed = _timed(_located(spark, data_dir, "timestamp", "clientId"))
     return timed.groupBy(utc_day_text(F.col("event_time")).alias("day"), "country").agg(
         F.count_distinct("clientId").alias("clients"), F.count(F.lit(1)).alias("events")
     )
@@ -133,7 +135,7 @@ def daily_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bytes_served_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and average response bytes per page."""
-    agg = _paged(spark, data_dir).groupBy("page").agg(
+    agg = _paged(spark, data_dir, "contentSize").groupBy("page").agg(
         F.count(F.lit(1)).alias("events"), F.sum("contentSize").alias("bytes")
     )
     return agg.withColumn("avg_bytes", F.col("bytes").cast("double") / F.col("events"))
@@ -141,29 +143,29 @@ def bytes_served_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_clients_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients per country with bounded memory per country."""
-    return reports.approx_distinct(_located(spark, data_dir), "country", "clientId")
+    return reports.approx_distinct(_located(spark, data_dir, "clientId"), "country", "clientId")
 
 
 def approx_unique_clients_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients per page, for reach rather than views."""
-    return reports.approx_distinct(_paged(spark, data_dir), "page", "clientId")
+    return reports.approx_distinct(_paged(spark, data_dir, "clientId"), "page", "clientId")
 
 
 def approx_content_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile response size per status."""
-    ev = inputs.events(spark, data_dir).withColumn("status_code", F.col("status").cast("string"))
+    ev = inputs.events(spark, data_dir, fields=("status", "contentSize")).withColumn("status_code", F.col("status").cast("string"))
     return reports.approx_quantiles(ev, "status_code", "contentSize", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
 
 
 def approx_event_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate lag percentiles per partition, to choose a watermark delay."""
-    timed = enrich.with_event_time(inputs.events(spark, data_dir)).where(F.col("lag_seconds").isNotNull())
+    timed = enrich.with_event_time(inputs.events(spark, data_dir, fields=("timestamp",))).where(F.col("lag_seconds").isNotNull())
     return reports.approx_quantiles(timed, "partition", "lag_seconds", {"p50": 0.5, "p99": 0.99, "p999": 0.999})
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive per partition, to choose a watermark delay."""
-    return topic_health.late_event_counts(enrich.with_event_time(inputs.events(spark, data_dir)))
+    return topic_health.late_event_counts(enrich.with_event_time(inputs.events(spark, data_dir, fields=("timestamp",))))
 
 
 # The same reports in DuckDB SQL over the raw tables (see logtally.plans.events), as an independent check.

@@ -73,7 +73,7 @@ DUPLICATE_PAYLOADS_SQL = """
 SELECT "partition", min("offset") AS first_offset, count(*) AS copies, max("offset") AS last_offset,
        (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 1000 AS span_ms
 FROM log_messages WHERE value IS NOT NULL
-GROUP BY "partition", value HAVING count(*) >= 2
+GROUP BY "partition", value HAVING min("offset") < max("offset")
 """
 
 PEAK_PARTITION_RATES_SQL = """

@@ -99,24 +99,6 @@ def _decoder(fields: list[avro_binary.AvroField], kept: list[avro_binary.AvroFie
     return decode
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a static input that has fewer partitions than cores over all cores.
-
-    A small topic file can be a single scan split; decoding it would then use
-    one core.  Large inputs already have more splits than cores and are left
-    alone, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def decode_messages(messages: DataFrame, schema_json: str, on_error: str = "quarantine",
                     fields: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Decode every message of ``messages`` (static or streaming) with ``schema_json``.
@@ -140,7 +122,7 @@ def decode_messages(messages: DataFrame, schema_json: str, on_error: str = "quar
         F.col("timestamp").alias("message_time"),
         F.col("value").cast("binary").alias("value"),
     )
-    decoded = spread_small_input(raw).mapInArrow(_decoder(all_fields, kept), out_schema)
+    decoded = raw.mapInArrow(_decoder(all_fields, kept), out_schema)
     if on_error == "fail":
         decoded = decoded.withColumn(
             "reason",

@@ -25,6 +25,15 @@ COUNT_SCHEMA = T.StructType(
     ]
 )
 
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("day", T.StringType()),
+    ]
+)
+
 
 def _fs(spark: SparkSession, path: str):
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -75,12 +84,19 @@ class BatchStore:
         return _exists(self.spark, self.path(kind))
 
     def read(self, kind: str, schema: T.StructType | None = None) -> DataFrame:
-        """All batches of ``kind`` with their ``batch_id``; empty if none was written."""
+        """All batches of ``kind`` with their ``batch_id``; empty if none was written.
+
+        With a ``schema``, the types of the columns don't depend on what the
+        folders hold: a batch without rows, one cut off while it was written
+        and partition values of any form all read alike.
+        """
+        if schema is not None:
+            schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+            if not self.has(kind):
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(self.path(kind))
         if not self.has(kind):
-            if schema is None:
-                raise FileNotFoundError(self.path(kind))
-            fields = list(schema.fields) + [T.StructField("batch_id", T.LongType())]
-            return self.spark.createDataFrame([], T.StructType(fields))
+            raise FileNotFoundError(self.path(kind))
         df = self.spark.read.parquet(self.path(kind))
         return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
@@ -153,8 +169,8 @@ class LineStore:
         self.root = root.rstrip("/")
 
     def read(self) -> DataFrame:
-        """Stored lines with their ``day`` partition column."""
-        return self.spark.read.option("basePath", self.root).parquet(self.root)
+        """Stored lines with their ``day`` partition column, a text as not every file name has a date."""
+        return self.spark.read.schema(LINE_SCHEMA).option("basePath", self.root).parquet(self.root)
 
     def append_new(self, delivered: DataFrame) -> None:
         """Add the lines of ``delivered`` that are not stored yet.

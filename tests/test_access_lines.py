@@ -77,3 +77,13 @@ def test_line_store_reads_only_delivered_days(spark, scratch_dir):
         ("edge-001/access.log.2026-03-03", 2, "2026-03-03"),
         ("edge-001/x", 1, "undated"),
     ]
+
+
+def test_line_store_takes_undated_files_after_dated_ones(spark, scratch_dir):
+    store = LineStore(spark, f"{scratch_dir}/lines")
+    schema = "file string, line_no bigint, line string"
+    dated = spark.createDataFrame([("edge-001/access.log.2026-03-02", 1, "a")], schema)  # made-up lines
+    undated = spark.createDataFrame([("edge-001/x", 1, "b")], schema)
+    for delivery in (dated, undated, undated, dated):
+        store.append_new(delivery)
+    assert sorted(r["line"] for r in store.read().collect()) == ["a", "b"]

@@ -1,5 +1,7 @@
 """Streams equal batch results however the input is split, retried or restarted."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
@@ -214,3 +216,21 @@ def test_stream_can_start_on_an_empty_landing_folder(spark, scratch_dir):
     write_files(spark, rows, folder, pieces=1)
     job.run_available(file_topic_stream(spark, folder, schema=TOPIC_SCHEMA))
     assert _rows(job.totals()) == _batch_counts(spark, rows)
+
+
+def test_log_line_stream_survives_empty_cut_off_and_undated_batches(spark, scratch_dir):
+    from logtally.streaming.access_lines import AccessLineCounterJob
+
+    schema = "file string, line_no bigint, line string"
+    text = '10.1.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET /shop/toys/sku-1 HTTP/1.1" 200 10 "-" "ua"'  # made up
+    batches = [
+        spark.createDataFrame([], schema),
+        spark.createDataFrame([("edge-001/access.log.2026-03-02", 1, text)], schema),
+        spark.createDataFrame([("edge-001/x", 1, text), ("edge-001/access.log.2026-03-02", 1, text)], schema),
+    ]
+    store = BatchStore(spark, f"{scratch_dir}/store")
+    os.makedirs(f"{scratch_dir}/store/keys/batch_id=0/_temporary")  # what a write leaves that was cut off
+    job = AccessLineCounterJob(store, _lookup(spark))
+    for batch_id, batch in enumerate(batches):
+        job.process_batch(batch, batch_id)
+    assert {r["metric"]: r["count"] for r in job.totals().collect()}["status_counter"] == 2

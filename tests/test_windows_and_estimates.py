@@ -49,7 +49,7 @@ def mid_dir(data_root):
 
 def test_approx_distinct_within_bounds(spark, mid_dir):
     approx = {r[0]: r[1] for r in reports.approx_unique_clients_by_country(spark, mid_dir).collect()}
-    located = reports._located(spark, mid_dir)
+    located = reports._located(spark, mid_dir, "clientId")
     exact = {r[0]: r[1] for r in located.groupBy("country").agg(F.count_distinct("clientId")).collect()}
     assert set(approx) == set(exact)
     for country, n in exact.items():
