@@ -9,8 +9,8 @@ in the corpus.  Nothing is compared pairwise and no text is cut at fixed places:
 2. The dictionary holds each distinct phrase with the document it first occurs
    in.  Every string of a later occurrence is a repeat.
 3. Different phrases with one trigger may still share strings, where a repeated
-   passage begins or ends.  Only these phrases are taken apart into strings,
-   which are looked up in the same way.
+   passage begins or ends.  Only the bytes of these phrases are brought together
+   by trigger and compared string by string.
 
 Phrases whose trigger occurs once in the corpus, nearly all of fresh text, drop
 out after one count.
@@ -30,6 +30,8 @@ from logtally.llm.tables import documents, stored, text_slices, utf8_bytes
 LENGTH = 100
 #: Bytes under the rolling hash; every string holds LENGTH - TRIGGER + 1 such windows.
 TRIGGER = 32
+#: Distinct phrases of one trigger that a task compares in memory, about 150 bytes each.  More are compared as single rows.
+CROWD = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = np.random.default_rng(11).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,49 +129,101 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _take_apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Single strings (doc_id, trigger, string, start, again) from rows (doc_id, text, parts), by phrase part (start, strings, trigger)."""
+def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that start at ``first`` and hold ``count`` numbers each."""
+    return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
+BODIES = "doc_id long, start int, strings int, trigger long, crowded boolean, body binary"
+
+
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of single phrases, from rows (doc_id, text, parts), by phrase part (start, strings, trigger, crowded)."""
     for batch in batches:
-        for doc_id, text, parts in zip(batch.column(0), batch.column(1), batch.column(2)):
-            data, _ = utf8_bytes(pa.array([text.as_py()], pa.string()))
-            part = parts.values.flatten()
-            first, strings, trigger = (np.asarray(column, np.int64) for column in part)
-            starts = np.repeat(first - np.append(0, np.cumsum(strings)[:-1]), strings) + np.arange(strings.sum())
-            trigger = np.repeat(trigger, strings)[np.argsort(starts, kind="stable")]
-            starts.sort()
-            string = RollingHash(data).of(starts, starts + LENGTH)
-            again = np.ones(len(starts), bool)
-            again[np.unique(string ^ trigger.view(np.uint64), return_index=True)[1]] = False
+        ids, texts, parts = batch.columns
+        for a, b in text_slices(texts, max_rows=4096):
+            data, bounds = utf8_bytes(texts.slice(a, b - a))
+            own = parts.slice(a, b - a)
+            doc = np.repeat(np.arange(b - a), own.value_lengths())
+            start, strings, trigger, crowded = own.flatten().flatten()
+            first = bounds[doc] + np.asarray(start)
+            ends, raw = first + np.asarray(strings) + LENGTH - 1, data.tobytes()
+            body = pa.array([raw[i:j] for i, j in zip(first.tolist(), ends.tolist())], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(starts), doc_id.as_py())), pa.array(trigger), pa.array(string.view(np.int64)), pa.array(starts.astype(np.int32)), pa.array(again)],
-                names=["doc_id", "trigger", "string", "start", "again"],
+                [ids.take(pa.array(doc + a)), start, strings, trigger, crowded, body], names=["doc_id", "start", "strings", "trigger", "crowded", "body"]
             )
 
 
-def _repeats(rows: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key occurs in an earlier document, or earlier in their own."""
-    first = rows.where("not again").groupBy(*key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return rows.where("not again").join(first, [*key]).where("doc_id > first").select(*rows.columns).unionByName(rows.where("again"))
+def _repeats_by_trigger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of repeated strings, from phrases (doc_id, start, strings, trigger, body) sorted by trigger, then place."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        trigger = held["trigger"].to_numpy()
+        done = int(np.searchsorted(trigger, trigger[-1])) if len(trigger) else 0
+        if done:
+            yield _repeated_ranges(held.slice(0, done))
+            held = held.slice(done)
+    if held is not None and len(held):
+        yield _repeated_ranges(held)
+
+
+def _repeated_ranges(rows: pa.Table) -> pa.RecordBatch:
+    place = np.column_stack([rows[c].to_numpy() for c in ("trigger", "doc_id", "start")])
+    rows = rows.filter(pa.array(np.append(True, (place[1:] != place[:-1]).any(axis=1))))  # equal rows count as one document
+    data, bounds = utf8_bytes(rows["body"].combine_chunks())
+    strings = rows["strings"].to_numpy().astype(np.int64)
+    owner, at = np.repeat(np.arange(len(rows)), strings), _spread(bounds[:-1], strings)
+    string = RollingHash(data).of(at, at + LENGTH) * np.uint64(_BASE) ^ rows["trigger"].to_numpy().view(np.uint64)[owner]
+    repeated = np.ones(len(at), bool)
+    repeated[np.unique(string, return_index=True)[1]] = False
+    border = np.append(True, owner[1:] != owner[:-1])
+    first = np.flatnonzero(repeated & (border | ~np.append(False, repeated[:-1])))
+    last = np.flatnonzero(repeated & (np.append(border[1:], True) | ~np.append(repeated[1:], False)))
+    start = rows["start"].to_numpy()[owner[first]] + at[first] - bounds[owner[first]]
+    return pa.RecordBatch.from_arrays(
+        [rows["doc_id"].combine_chunks().take(pa.array(owner[first])), pa.array(start.astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
+        names=["doc_id", "start", "strings"],
+    )
+
+
+def _repeats_in_crowds(bodies: DataFrame) -> DataFrame:
+    """The same for triggers with too many phrases for one task: every string is a row of its own."""
+    rows = bodies.select("doc_id", "trigger", "start", "body", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("i"))
+    place = F.struct("doc_id", (F.col("start") + F.col("i")).alias("at"))
+    rows = rows.select("trigger", F.xxhash64(F.substr("body", F.col("i") + 1, F.lit(LENGTH))).alias("string"), place.alias("place"))
+    first = rows.groupBy("trigger", "string").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = rows.join(first, ["trigger", "string"]).where("place > first")
+    return repeats.select("place.doc_id", F.col("place.at").alias("start"), F.lit(1).alias("strings"))
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
+def repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Rows (doc_id, start, strings): in each document, ranges of starts whose strings occur earlier in the corpus."""
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= LENGTH)
     parsed = texts.mapInArrow(_parse, PHRASES)
     common = parsed.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger", F.lit(True).alias("common"))
     parsed = stored(parsed.join(common, "trigger", "left").where("common or loops").drop("common"), "phrases")
 
-    entries = parsed.where("not again").groupBy("trigger", "phrase").agg(F.min("doc_id").alias("doc_id"), F.max("loops").alias("loops"))
-    several = entries.groupBy("trigger").agg((F.count("*") > 1).alias("several"), F.max("loops").alias("loops")).where("several or loops")
-    entries = entries.select("trigger", "phrase", "doc_id").join(several.select("trigger"), "trigger")
-    open_phrases = parsed.where("not again").join(entries, ["trigger", "phrase", "doc_id"], "left_semi")
-    parts = open_phrases.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "trigger")).alias("parts"))
-    strings = texts.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(
-        _take_apart, "doc_id long, trigger long, string long, start int, again boolean"
+    entries = parsed.where("not again").groupBy("trigger", "phrase").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n"), F.max("loops").alias("loops")
     )
-    whole = _repeats(parsed, "trigger", "phrase").select("doc_id", "start", "strings")
-    single = _repeats(strings, "trigger", "string").select("doc_id", "start", F.lit(1).alias("strings"))
-    return whole.unionByName(single)
+    entries = stored(entries, "phrase-dictionary")
+    several = entries.groupBy("trigger").agg(F.count("*").alias("phrases"), F.max("loops").alias("loops")).where("phrases > 1 or loops")
+    several = several.select("trigger", (F.col("phrases") > crowd).alias("crowded"))
+    entries = entries.select("trigger", "phrase", "first", "n").join(several, "trigger", "left").where("n > 1 or crowded is not null")
+    known = stored(
+        parsed.where("not again").join(entries, ["trigger", "phrase"]).where("doc_id > first or crowded is not null")
+        .select("doc_id", "start", "strings", "trigger", "crowded", (F.col("doc_id") > F.col("first")).alias("repeat")),
+        "known-phrases",
+    )
+    whole = known.where("repeat").unionByName(parsed.where("again"), allowMissingColumns=True).select("doc_id", "start", "strings")
+
+    parts = known.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "trigger", "crowded")).alias("parts"))
+    bodies = stored(texts.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_cut_out, BODIES), "open-phrases")
+    by_trigger = bodies.where("not crowded").drop("crowded").repartition("trigger").sortWithinPartitions("trigger", "doc_id", "start")
+    shared = by_trigger.mapInArrow(_repeats_by_trigger, "doc_id long, start int, strings int")
+    return whole.unionByName(shared).unionByName(_repeats_in_crowds(bodies.where("crowded")))
 
 
 def _cut(text: Column, repeats: Column) -> Column:
@@ -194,13 +248,13 @@ def _cut(text: Column, repeats: Column) -> Column:
     return cut(F.coalesce(text, F.lit("")), repeats)
 
 
-def drop_repeated_strings(docs: DataFrame) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Rows (doc_id, n_bytes, kept, n_spans): the bytes of each document that no earlier string covers.
 
     A null text counts as empty.  ``kept`` is binary, as a cut may fall within a
     character.  Equal rows count as one document.
     """
-    ranges = stored(repeated_strings(docs), "repeated-strings").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
+    ranges = stored(repeated_strings(docs, crowd), "repeated-strings").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
     rows = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return rows.select("doc_id", size.alias("n_bytes"), _cut(F.col("text"), F.col("ranges")).alias("cut")).select("doc_id", "n_bytes", "cut.*")

@@ -32,8 +32,9 @@ def test_repeated_strings_go_exactly(documents_of):
     shared, period = fresh(400), "xy" * 200
     rows = [(i, fresh(draw.randint(0, 300)) + shared[draw.randint(0, 150) : draw.randint(200, 400)] + fresh(50), None, None) for i in range(30)]
     rows += [(40, shared, None, None), (41, shared, None, None), (42, "a" * 350, None, None), (43, period, None, None), (44, "q" + period, None, None), *ODD]
-    found = {r["doc_id"]: (r["n_bytes"], bytes(r["kept"]), r["n_spans"]) for r in drop_repeated_strings(documents_of(rows)).collect()}
-    assert found == without_repeats(rows)
+    for crowd in (1 << 15, 2):  # compared in memory, and as single rows
+        found = {r["doc_id"]: (r["n_bytes"], bytes(r["kept"]), r["n_spans"]) for r in drop_repeated_strings(documents_of(rows + rows[:3]), crowd).collect()}
+        assert found == without_repeats(rows)
 
 
 def test_no_documents(documents_of):
