@@ -142,11 +142,15 @@ def log_volume_by_minute(events: DataFrame) -> DataFrame:
 
 
 def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored totals plus new counts per (metric, key); keys from either side survive."""
-    both = stored.select("metric", "key", F.col("count").cast("bigint").alias("count")).unionByName(
-        new.select("metric", "key", F.col("count").cast("bigint").alias("count"))
+    """Stored totals plus new counts per (metric, key), and how much was ``added``.
+
+    Keys from either side survive.
+    """
+    none, count = F.lit(0).cast("bigint"), F.col("count").cast("bigint")
+    both = stored.select("metric", "key", count.alias("count"), none.alias("added")).unionByName(
+        new.select("metric", "key", count.alias("count"), count.alias("added"))
     )
-    return both.groupBy("metric", "key").agg(F.sum("count").alias("count"))
+    return both.groupBy("metric", "key").agg(F.sum("count").alias("count"), F.sum("added").alias("added"))
 
 
 def event_rejects(enriched: DataFrame, metrics) -> DataFrame | None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.timefmt import utc_second
+from logtally.operators.joins import bounded_broadcast
 
 #: Offsets per block when offset order matters; a block is sorted by one task.
 OFFSET_BLOCK = 1 << 20
@@ -38,6 +39,28 @@ def upsert_positions(stored: DataFrame, messages: DataFrame) -> DataFrame:
     return advance_positions(stored, partition_positions(messages))
 
 
+def unread_messages(messages: DataFrame, start: DataFrame | None, until: DataFrame) -> DataFrame:
+    """Messages from the ``start`` positions (the beginning where there is none) up to those of ``until``.
+
+    A partition without an ``until`` position is not read.  The smallest and
+    largest offset wanted reach the scan as plain filters, so files and row
+    groups read before are skipped.
+    """
+    ranges = until.select("partition", F.col("offset").alias("_until"))
+    if start is None:
+        ranges = ranges.withColumn("_start", F.lit(0).cast("bigint"))
+    else:
+        ranges = ranges.join(start.select("partition", F.col("offset").alias("_start")), "partition", "left")
+        ranges = ranges.withColumn("_start", F.coalesce("_start", F.lit(0)))
+    ranges = ranges.where(F.col("_start") < F.col("_until"))
+    first, last = ranges.agg(F.min("_start"), F.max("_until")).first()
+    if first is None:
+        return messages.limit(0)
+    wanted = messages.where((F.col("offset") >= first) & (F.col("offset") < last))
+    inside = (F.col("offset") >= F.col("_start")) & (F.col("offset") < F.col("_until"))
+    return wanted.join(bounded_broadcast(ranges), "partition").where(inside).drop("_start", "_until")
+
+
 def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Holes in each partition's offsets: gap_from, gap_until (exclusive), missing.
 
@@ -66,6 +89,18 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     return within.unionByName(across).withColumn("missing", F.col("gap_until") - F.col("gap_from"))
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """The (partition, offset) at which each distinct payload of a partition was first sent.
+
+    Only digests are shuffled, as in :func:`duplicate_payloads`.
+    """
+    keyed = messages.where(F.col("value").isNotNull()).select(
+        "partition", "offset", F.length("value").alias("size"), F.unhex(F.sha2("value", 256)).alias("digest")
+    )
+    first = keyed.groupBy("partition", "size", "digest").agg(F.min("offset").alias("offset"))
+    return first.select("partition", "offset").distinct()
+
+
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads sent at two or more offsets of one partition (producer retries).
 

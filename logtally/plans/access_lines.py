@@ -29,9 +29,9 @@ def _distinct_lines(spark, data_dir):
     return lines_source.distinct_lines(read_table(spark, data_dir, ACCESS_LINES))
 
 
-def load_access_lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the delivered lines so that each file line is kept once, and return the store."""
-    store = LineStore(spark, new_work_dir(spark, "access-lines"))
+def load_access_lines_once(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Add the delivered lines that ``store_root`` lacks, so that each file line is kept once; return the store."""
+    store = LineStore(spark, store_root or new_work_dir(spark, "access-lines"))
     store.append_new(read_table(spark, data_dir, ACCESS_LINES))
     return store.read().select("file", "line_no", "line")
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logtally.operators import counters, windows
+from logtally.functions.timefmt import utc_day_text
+from logtally.operators import counters, topic_health, windows
 from logtally.plans import inputs
 from logtally.plans.events import ENRICHED_EVENTS_SQL as _EV
 from logtally.session import new_work_dir
 from logtally.sources.tables import PRIOR_COUNTERS, read_table
+from logtally.sources.topic import decode_messages, decoded_events
+from logtally.streaming.stores import RunStore
 
 
 #: The jobs of this module, each taking (spark, data_dir).
@@ -20,6 +24,7 @@ JOBS = (
     "log_volume_by_minute",
     "batch_log_counters",
     "merge_counters_into_store",
+    "daily_counter_runs",
     "windowed_counts",
     "tumbling_window_counts",
 )
@@ -60,21 +65,61 @@ def batch_log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_counters(stored: DataFrame, new: DataFrame, target: str) -> DataFrame:
-    """Write stored totals plus new counts to ``target`` and return the written table.
+def count_run(store: RunStore, run: str, messages: DataFrame, until: DataFrame, prior: DataFrame,
+              schema_json: str, ip_lookup: DataFrame, metrics) -> None:
+    """Add what no earlier run of ``store`` has read, up to the positions ``until``, to its totals.
 
-    The result depends only on the two inputs and replaces ``target``, so
-    running the merge again on the same inputs leaves the same totals.
+    The first run starts from the totals ``prior`` with nothing read.  The new
+    totals and positions are stored as run ``run``.
     """
-    counters.add_counts(stored, new).write.mode("overwrite").parquet(target)
-    return stored.sparkSession.read.parquet(target)
+    previous = store.latest()
+    start = None if previous is None else store.read("positions", previous)
+    totals = prior if previous is None else store.read("totals", previous)
+    unread = topic_health.unread_messages(messages, start, until)
+    events = decoded_events(decode_messages(unread, schema_json, fields=counters.fields_for(metrics)))
+    new = counters.log_counters(events, ip_lookup, metrics, lookup_checked=True)
+    store.write("totals", counters.add_counts(totals, new), run)
+    store.write("positions", until if start is None else topic_health.advance_positions(start, until), run)
 
 
-def merge_counters_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the topic's five counters into the stored totals, creating new keys."""
-    stored = read_table(spark, data_dir, PRIOR_COUNTERS)
-    new = batch_log_counters(spark, data_dir)
-    return merge_counters(stored, new, new_work_dir(spark, "merged-counters"))
+def merge_counters_into_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Add the topic's five counters into the stored totals, creating new keys.
+
+    The totals are kept in ``store_root`` with the positions read.  Another
+    run on that folder adds only messages that arrived since.
+    """
+    store = RunStore(spark, store_root or new_work_dir(spark, "merged-counters"))
+    messages = inputs.messages(spark, data_dir)
+    run = store.next_number()
+    count_run(store, run, messages, topic_health.partition_positions(messages),
+              read_table(spark, data_dir, PRIOR_COUNTERS), inputs.event_schema(spark, data_dir),
+              inputs.ip_lookup(spark, data_dir), counters.FIVE_METRICS)
+    return store.read("totals", run).select("metric", "key", "count")
+
+
+def daily_counter_runs(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Count the topic day by day on one store; per day and key, what was added and the total after it.
+
+    A day's run reads everything unread up to the last message dated that day
+    or earlier.  Days that ``store_root`` already holds are not counted again.
+    """
+    store = RunStore(spark, store_root or new_work_dir(spark, "daily-counters"))
+    messages = inputs.messages(spark, data_dir)
+    prior = read_table(spark, data_dir, PRIOR_COUNTERS)
+    schema, ip_lookup = inputs.event_schema(spark, data_dir), inputs.ip_lookup(spark, data_dir)
+    # One row per day and topic partition.
+    ends = messages.groupBy(utc_day_text(F.col("timestamp")).alias("day"), "partition").agg(
+        (F.max("offset") + 1).alias("offset")
+    ).persist()
+    latest = store.latest() or ""
+    for day in sorted(r["day"] for r in ends.where(F.col("day") > latest).select("day").distinct().collect()):
+        until = ends.where(F.col("day") <= day).groupBy("partition").agg(F.max("offset").alias("offset"))
+        count_run(store, day, messages, until, prior, schema, ip_lookup, counters.FOUR_METRICS)
+    ends.unpersist()
+    runs = store.read_all("totals", "metric string, key string, count bigint, added bigint")
+    return runs.where(F.col("added") > 0).select(
+        F.col("run").alias("day"), "metric", "key", "added", F.col("count").alias("total")
+    )
 
 
 def windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +166,28 @@ SELECT metric, key, sum(count)::BIGINT AS count FROM (
 """
 
 
+# A message counts on the first day that dates it or a later message of its partition.
+DAILY_COUNTER_RUNS_SQL = f"""
+WITH read_on AS (
+  SELECT DISTINCT "partition", "offset", min(CAST(CAST("timestamp" AS DATE) AS VARCHAR)) OVER (
+    PARTITION BY "partition" ORDER BY "offset" RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS day
+  FROM log_messages
+), events AS (
+  SELECT e.*, r.day FROM {_EV} e JOIN read_on r ON r."partition" = e."partition" AND r."offset" = e."offset"
+), added AS (
+  SELECT day, metric, key, count(*) AS added FROM (
+    SELECT day, 'page_views' AS metric, page AS key FROM events WHERE page IS NOT NULL
+    UNION ALL SELECT day, 'status_counter', CAST(status AS VARCHAR) FROM events
+    UNION ALL SELECT day, 'referrer_counter', referrer FROM events
+    UNION ALL SELECT day, 'visits_by_country', country FROM events WHERE country IS NOT NULL
+  ) GROUP BY day, metric, key
+), stored AS (SELECT metric, key, sum(count) AS count FROM prior_counters GROUP BY metric, key)
+SELECT a.day, a.metric, a.key, a.added,
+       (coalesce(s.count, 0) + sum(a.added) OVER (PARTITION BY a.metric, a.key ORDER BY a.day))::BIGINT AS total
+FROM added a LEFT JOIN stored s ON s.metric = a.metric AND s.key = a.key
+"""
+
+
 def _windows_sql(slide_seconds: int) -> str:
     starts = "range(6)" if slide_seconds == 5 else "range(1)"
     return f"""

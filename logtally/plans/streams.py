@@ -1,28 +1,31 @@
 """Streaming jobs over the stored topic and log lines.
 
 Each job reads its input with Spark's file stream source, processes all of it
-with an ``availableNow`` trigger into a new store under the shared checkpoint
-folder, and returns the stored result.  Pointed at a live source (Kafka or a
-landing folder) with a processing-time trigger, the same jobs run continuously.
+with an ``availableNow`` trigger into a store, and returns the stored result.
+The store is a new folder under the shared checkpoint folder, or ``store_root``:
+there a job goes on after the last message that it read.
+:func:`follow_log_counters` keeps the counters up to date until it is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from logtally.operators.counters import FOUR_METRICS, LOG_VOLUME_BY_MINUTE
+from logtally.operators.counters import FOUR_METRICS, LOG_VOLUME_BY_MINUTE, VISITS_BY_COUNTRY
 from logtally.operators.topic_health import advance_positions
 from logtally.plans import inputs
 from logtally.plans.access_lines import ACCESS_LINE_COUNTERS_SQL
 from logtally.plans.counters import FOUR_COUNTERS_SQL, LOG_VOLUME_BY_MINUTE_SQL
 from logtally.plans.events import ENRICHED_EVENTS_SQL
+from logtally.plans.topic import stored_positions
 from logtally.session import new_work_dir
-from logtally.sources.tables import ACCESS_LINES, CONSUMER_OFFSETS, LOG_MESSAGES, read_table, table_path
+from logtally.sources.tables import ACCESS_LINES, LOG_MESSAGES, table_path
 from logtally.streaming.access_lines import AccessLineCounterJob
 from logtally.streaming.counters import LogCounterJob
-from logtally.streaming.sources import file_stream, file_topic_stream
-from logtally.streaming.stores import BatchStore
+from logtally.streaming.sources import file_stream, file_topic_stream, kafka_topic_stream
+from logtally.streaming.stores import BatchStore, RunStore
 from logtally.streaming.top_pages import TopPagesJob
 from logtally.streaming.windowed import windowed_stream, start_windowed_counts
 
@@ -40,37 +43,52 @@ JOBS = (
 
 def counter_job(spark: SparkSession, data_dir: str, metrics=FOUR_METRICS, store_root: str | None = None,
                 positions: DataFrame | None = None) -> LogCounterJob:
-    """A counter job with the registry's latest schema and the stored lookup."""
+    """A counter job with the registry's latest schema and, for countries, the stored lookup."""
     store = BatchStore(spark, store_root or new_work_dir(spark, "log-counters"))
-    return LogCounterJob(
-        store, inputs.event_schema(spark, data_dir), inputs.ip_lookup(spark, data_dir), metrics, positions
-    )
+    lookup = inputs.ip_lookup(spark, data_dir) if VISITS_BY_COUNTRY in metrics else None
+    return LogCounterJob(store, inputs.event_schema(spark, data_dir), lookup, metrics, positions)
 
 
-def stream_log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_counters(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The main job: the topic as a stream into four exact running counters."""
-    job = counter_job(spark, data_dir)
+    job = counter_job(spark, data_dir, store_root=store_root)
     job.run_available(file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES)))
     return job.totals()
 
 
-def stream_volume_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_log_counters(spark: SparkSession, data_dir: str, store_root: str, brokers: str | None = None,
+                        seconds: int = 5) -> StreamingQuery:
+    """Start the main job on ``store_root`` with a micro-batch every ``seconds`` until it is stopped.
+
+    Messages come from the queue at ``brokers``, or else from files arriving in
+    the stored topic's folder.
+    """
+    if brokers:
+        messages = kafka_topic_stream(spark, brokers, inputs.DEFAULT_TOPIC)
+    else:
+        messages = file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES))
+    job = counter_job(spark, data_dir, store_root=store_root)
+    return job.start(messages, {"processingTime": f"{int(seconds)} seconds"})
+
+
+def stream_volume_by_minute(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Running events per UTC event-time minute from the stream, late events included."""
-    job = counter_job(spark, data_dir, metrics=(LOG_VOLUME_BY_MINUTE,))
+    job = counter_job(spark, data_dir, metrics=(LOG_VOLUME_BY_MINUTE,), store_root=store_root)
     job.run_available(file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES)))
     return job.totals().where(F.col("metric") == LOG_VOLUME_BY_MINUTE).select(
         F.col("key").alias("minute"), "count"
     )
 
 
-def stream_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count from the stored consumer positions, then store the new positions."""
-    stored = read_table(spark, data_dir, CONSUMER_OFFSETS)
-    job = counter_job(spark, data_dir, positions=stored)
+def stream_from_committed_offsets(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Count from the stored consumer positions, then store the new positions for the next run."""
+    root = store_root or new_work_dir(spark, "counters-from-positions")
+    committed = RunStore(spark, f"{root}/committed")
+    stored = stored_positions(committed, data_dir)
+    job = counter_job(spark, data_dir, store_root=root, positions=stored)
     job.run_available(file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES)))
     reached = job.store.read("audit").groupBy("partition").agg(F.max("until_offset").alias("offset"))
-    new_positions = advance_positions(stored, reached)
-    new_positions.write.mode("overwrite").parquet(job.store.path("positions"))
+    committed.write("positions", advance_positions(stored, reached), committed.next_number())
     return job.totals()
 
 
@@ -88,16 +106,18 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str, watermark_delay:
     return spark.read.parquet(f"{root}/windows")
 
 
-def approx_top_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_pages_stream(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The most viewed pages from a bounded summary kept across batches and restarts."""
-    job = TopPagesJob(BatchStore(spark, new_work_dir(spark, "top-pages")), inputs.event_schema(spark, data_dir))
+    job = TopPagesJob(BatchStore(spark, store_root or new_work_dir(spark, "top-pages")),
+                      inputs.event_schema(spark, data_dir))
     job.run_available(file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES)))
     return job.report()
 
 
-def stream_access_line_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_access_line_counters(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The four counters from server log files arriving as a stream, each file line once."""
-    job = AccessLineCounterJob(BatchStore(spark, new_work_dir(spark, "line-counters")), inputs.ip_lookup(spark, data_dir))
+    job = AccessLineCounterJob(BatchStore(spark, store_root or new_work_dir(spark, "line-counters")),
+                               inputs.ip_lookup(spark, data_dir))
     job.run_available(file_stream(spark, table_path(data_dir, ACCESS_LINES)))
     return job.totals()
 

@@ -8,6 +8,7 @@ from logtally.operators import topic_health
 from logtally.plans import inputs
 from logtally.session import new_work_dir
 from logtally.sources.tables import CONSUMER_OFFSETS, read_table
+from logtally.streaming.stores import RunStore
 
 
 #: The jobs of this module, each taking (spark, data_dir).
@@ -40,18 +41,23 @@ def peak_partition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.peak_partition_rates(inputs.messages(spark, data_dir))
 
 
-def write_positions(positions: DataFrame, target: str) -> DataFrame:
-    """Replace the positions table at ``target`` and return what was written."""
-    positions.write.mode("overwrite").parquet(target)
-    return positions.sparkSession.read.parquet(target)
+def upsert_committed_offsets(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stored read positions moved forward past the consumed messages.
 
+    ``store_root`` keeps the positions; once it holds some, they take the
+    place of the ``consumer_offsets`` table.
+    """
+    store = RunStore(spark, store_root or new_work_dir(spark, "positions"))
+    stored = stored_positions(store, data_dir)
+    run = store.next_number()
+    store.write("positions", topic_health.upsert_positions(stored, inputs.messages(spark, data_dir)), run)
+    return store.read("positions", run)
 
-def upsert_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored read positions moved forward past the consumed messages."""
-    merged = topic_health.upsert_positions(
-        read_table(spark, data_dir, CONSUMER_OFFSETS), inputs.messages(spark, data_dir)
-    )
-    return write_positions(merged, new_work_dir(spark, "positions"))
+
+def stored_positions(store: RunStore, data_dir: str) -> DataFrame:
+    """The positions ``store`` ended with, or those of ``consumer_offsets`` before its first run."""
+    latest = store.latest()
+    return read_table(store.spark, data_dir, CONSUMER_OFFSETS) if latest is None else store.read("positions", latest)
 
 
 # The same results in SQL over the raw ``log_messages`` table, as an independent check.

@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from logtally.operators.counters import (
     FOUR_METRICS,
@@ -53,6 +53,60 @@ def ingestion_audit(decoded: DataFrame) -> DataFrame:
     )
 
 
+class AuditJob:
+    """Store what each micro-batch took from each partition, and when there was nothing to take.
+
+    Payloads are neither read nor decoded.  Spark starts no batch while nothing
+    arrives; it reports such idle triggers to :class:`IdleLog` instead.
+    """
+
+    def __init__(self, store: BatchStore):
+        self.store = store
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.write_batch("audit", ingestion_audit(batch), batch_id)
+
+    def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        return (
+            messages.select("partition", "offset").writeStream.foreachBatch(self.process_batch)
+            .option("checkpointLocation", self.store.checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start()
+        )
+
+    def audit(self) -> DataFrame:
+        """One row per batch and partition that got messages."""
+        return self.store.read("audit").select(
+            F.col("batch_id").cast("bigint").alias("batch_id"), "partition", "from_offset", "until_offset", "records"
+        )
+
+
+class IdleLog(StreamingQueryListener):
+    """Appends a row (query id, time) to ``idle`` in the store whenever a stream reports that nothing arrived.
+
+    Register it with ``spark.streams.addListener``.  Spark reports at most once
+    per ``spark.sql.streaming.noDataProgressEventInterval``.
+    """
+
+    def __init__(self, store: BatchStore):
+        self.store = store
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        row = self.store.spark.createDataFrame([(str(event.id), event.timestamp)], "query_id string, at string")
+        row.select("query_id", F.col("at").cast("timestamp").alias("at")).write.mode("append").parquet(
+            self.store.path("idle")
+        )
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 class LogCounterJob:
     """Decode, enrich and count each micro-batch of the topic into a :class:`BatchStore`.
 

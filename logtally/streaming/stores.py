@@ -7,12 +7,18 @@ earlier attempt instead of adding to it; totals are sums over all batch
 folders.  Together with the stream checkpoint kept under the same root this
 makes every message count exactly once.
 
+:class:`RunStore` keeps what each run of a batch job ended with, so that the
+next run goes on from there.
+
 :class:`LineStore` is a table of log lines keyed by (file, line_no) that only
 ever gains lines it does not hold yet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,18 +51,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _complete_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers N of sub-folders ``<prefix>N`` of ``path`` whose write finished (``_SUCCESS``)."""
+def _finished(spark: SparkSession, path: str, prefix: str) -> Iterator[str]:
+    """Names N of the sub-folders ``<prefix>N`` of ``path`` whose write finished (``_SUCCESS``), newest first.
+
+    Names are numbers or days.  A folder is looked into only when its turn
+    comes, so a reader that stops at the latest snapshot never touches the
+    folders before it.
+    """
     jpath, fs = _fs(spark, path)
     if not fs.exists(jpath):
-        return []
-    found = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+        return
+    folders = {s.getPath().getName(): s.getPath() for s in fs.listStatus(jpath) if s.isDirectory()}
+    names = [name[len(prefix):] for name in folders if name.startswith(prefix)]
+    for name in sorted(names, key=lambda n: (len(n), n), reverse=True):
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folders[prefix + name], "_SUCCESS")):
+            yield name
 
 
 class BatchStore:
@@ -105,15 +114,18 @@ class BatchStore:
 
     def latest_snapshot(self, kind: str, before: int | None = None) -> int | None:
         """The highest batch id folded into a finished snapshot of ``kind`` (below ``before``)."""
-        done = _complete_children(self.spark, f"{self.root}/{kind}_snapshots", "upto=")
-        if before is not None:
-            done = [n for n in done if n < before]
-        return done[-1] if done else None
+        done = map(int, _finished(self.spark, f"{self.root}/{kind}_snapshots", "upto="))
+        return next((n for n in done if before is None or n < before), None)
 
     def finished_batches(self, kind: str, after: int | None = None) -> list[int]:
         """Batch ids of ``kind`` whose write finished (``_SUCCESS``), above ``after``."""
-        done = _complete_children(self.spark, self.path(kind), "batch_id=")
-        return [b for b in done if after is None or b > after]
+        done = map(int, _finished(self.spark, self.path(kind), "batch_id="))
+        return sorted(takewhile(lambda b: after is None or b > after, done))
+
+    def latest_batch(self, kind: str, before: int | None = None) -> int | None:
+        """The highest finished batch id of ``kind`` (below ``before``)."""
+        done = map(int, _finished(self.spark, self.path(kind), "batch_id="))
+        return next((b for b in done if before is None or b < before), None)
 
     def _summed(self, kind: str, upto: int | None, by) -> DataFrame:
         """Finished batches up to ``upto`` (all if None) summed per ``by``, from a snapshot.
@@ -149,6 +161,43 @@ class BatchStore:
         return self._summed(kind, None, by).where(F.col("count") > 0)
 
 
+class RunStore:
+    """Tables that each run of a job writes as a whole, such as counter totals and read positions.
+
+    Runs are named by number or by day.  A run's read positions are written
+    last and make it count: a run that was cut off is never read, and doing it
+    again replaces what it wrote.
+    """
+
+    LAST = "positions"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest(self) -> str | None:
+        """The name of the latest finished run."""
+        return next(_finished(self.spark, f"{self.root}/{self.LAST}", "run="), None)
+
+    def next_number(self) -> str:
+        """The name of the next run of a job that numbers its runs."""
+        return str(int(self.latest() or 0) + 1)
+
+    def write(self, kind: str, df: DataFrame, run: str) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{kind}/run={run}")
+
+    def read(self, kind: str, run: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{kind}/run={run}")
+
+    def read_all(self, kind: str, schema: str) -> DataFrame:
+        """The tables of all finished runs, with the name of the run as ``run``."""
+        runs = list(_finished(self.spark, f"{self.root}/{self.LAST}", "run="))
+        if not runs:
+            return self.spark.createDataFrame([], f"{schema}, run string")
+        reader = self.spark.read.schema(f"{schema}, run string").option("basePath", f"{self.root}/{kind}")
+        return reader.parquet(*[f"{self.root}/{kind}/run={run}" for run in runs])
+
+
 def days_of(lines: DataFrame) -> list[str]:
     """The distinct file days in a delivery: one value per log day, so a short list."""
     from logtally.sources.access_lines import file_day

@@ -51,10 +51,9 @@ class TopPagesJob:
         Only that one batch's folders are read, however many batches ran.
         """
         spark = self.store.spark
-        done = [b for b in self.store.finished_batches("meta") if batch_id is None or b < batch_id]
-        if not done:
+        last = self.store.latest_batch("meta", batch_id)
+        if last is None:
             return spark.createDataFrame([], SUMMARY_SCHEMA), 0, 0
-        last = done[-1]
         row = spark.read.parquet(f"{self.store.path('meta')}/batch_id={last}").first()
         summary = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.store.path('summary')}/batch_id={last}")
         return summary.select("page", "count"), int(row["views"]), int(row["slack"])

@@ -234,3 +234,50 @@ def test_log_line_stream_survives_empty_cut_off_and_undated_batches(spark, scrat
     for batch_id, batch in enumerate(batches):
         job.process_batch(batch, batch_id)
     assert {r["metric"]: r["count"] for r in job.totals().collect()}["status_counter"] == 2
+
+
+def test_stored_jobs_go_on_from_their_store(spark, small_dir, scratch_dir):
+    from logtally.plans import streams, topic
+
+    for job in [streams.stream_log_counters, streams.stream_from_committed_offsets, streams.stream_volume_by_minute,
+                topic.upsert_committed_offsets]:
+        root = f"{scratch_dir}/{job.__name__}"
+        first = _rows(job(spark, small_dir, store_root=root))
+        assert first and _rows(job(spark, small_dir, store_root=root)) == first, job.__name__
+
+
+def test_audit_notes_batches_and_idle_triggers(spark, scratch_dir):
+    import time
+
+    from logtally.streaming.counters import AuditJob, IdleLog
+
+    rows = make_messages(n=60, seed=8)
+    folder = write_files(spark, rows, f"{scratch_dir}/topic", pieces=2)
+    job = AuditJob(BatchStore(spark, f"{scratch_dir}/store"))
+    idle = IdleLog(job.store)
+    spark.conf.set("spark.sql.streaming.noDataProgressEventInterval", "200")
+    spark.streams.addListener(idle)
+    try:
+        query = job.start(file_topic_stream(spark, folder, max_files_per_trigger=1), {"processingTime": "100 milliseconds"})
+        until = time.time() + 60
+        while time.time() < until and not os.path.exists(job.store.path("idle") + "/_SUCCESS"):
+            time.sleep(0.2)
+        query.stop()
+    finally:
+        spark.streams.removeListener(idle)
+        spark.conf.unset("spark.sql.streaming.noDataProgressEventInterval")
+    audit = job.audit().collect()
+    assert {r["batch_id"] for r in audit} == {0, 1} and sum(r["records"] for r in audit) == len(rows)
+    assert spark.read.parquet(job.store.path("idle")).where("at is not null").count() > 0
+
+
+def test_totals_look_only_at_batches_after_the_snapshot(spark, scratch_dir):
+    store = BatchStore(spark, f"{scratch_dir}/store")
+    one = spark.createDataFrame([("status_counter", "200", 1)], "metric string, key string, count bigint")
+    for batch_id in range(4):
+        store.write_batch("increments", one, batch_id)
+    store.compact("increments", 2)
+    # Without its marker a folder counts as unfinished, which only those after the snapshot are checked for.
+    os.remove(store.path("increments") + "/batch_id=0/_SUCCESS")
+    assert store.finished_batches("increments", after=2) == [3]
+    assert _rows(store.totals()) == [("status_counter", "200", 4)]
