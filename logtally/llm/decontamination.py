@@ -1,9 +1,10 @@
 """Benchmark decontamination: training documents that hold a test item, edited copies included.
 
-Word n-grams of the test items are counted over the whole corpus, and the rarer
-half of each item's n-grams become its seeds.  A document that holds a seed is
-aligned with the item around that place by the Smith-Waterman method, which
-allows changed, added and missing words.
+Every run of three words of a test item is a seed.  A document that holds a seed
+is aligned with the item around that place by the Smith-Waterman method, which
+allows changed, added and missing words.  Places that hold too few of the item's
+words to reach the score are passed over first, so common seeds cost little.
+An edited copy without any three words of the item in a row isn't found.
 
 The test items go to every task in blocks of bounded size, so documents are
 never shuffled, and a benchmark of any size fits.
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 
 from logtally.llm.tables import documents, text_slices, utf8_bytes
 
-NGRAM_WORDS = 4
+SEED_WORDS = 3
+#: Shorter test items are not searched for.
+MIN_ITEM_WORDS = 4
 #: Share of an item's best possible alignment score from which a document counts as contaminated.
 MIN_SCORE = 0.5
 #: Text of test items held in a task at a time.
@@ -82,13 +85,12 @@ class Seeds:
         return likely[real], seed[real]
 
 
-def _seeds(items: list[tuple[int, np.ndarray]], wanted: list[np.ndarray]) -> Seeds:
-    """Seeds at the wanted positions of each item."""
+def all_seeds(items: list[tuple[int, np.ndarray]]) -> Seeds:
+    """A seed at every position of each item."""
     places = defaultdict(list)
-    for k, ((_, words), positions) in enumerate(zip(items, wanted)):
-        grams = ngram_hashes(words, NGRAM_WORDS)
-        for at in positions.tolist():
-            places[int(grams[at])].append((k, at))
+    for k, (_, words) in enumerate(items):
+        for at, gram in enumerate(ngram_hashes(words, SEED_WORDS).tolist()):
+            places[gram].append((k, at))
     hashes = sorted(places)
     return Seeds(items, np.array(hashes, np.uint64), [places[h] for h in hashes])
 
@@ -119,7 +121,9 @@ def _matches(words: np.ndarray, hits: list[tuple[int, int]], seeds: Seeds, min_s
         best, end, size, starts = 0, 0, len(item), sorted(set(starts))
         groups = np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1)
         for group in groups:  # each a place of its own in the document
-            low, high = max(0, int(group[0]) - size // 2), int(group[-1]) + size + size // 2
+            low, high = max(0, int(group[0]) - size), int(group[-1]) + 2 * size
+            if np.isin(item, words[low:high]).sum() < min_score * size:
+                continue
             score, at = align(item, words[low:high])
             if score > best:
                 best, end = score, low + at
@@ -129,7 +133,7 @@ def _matches(words: np.ndarray, hits: list[tuple[int, int]], seeds: Seeds, min_s
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The test items with at least one n-gram, in blocks of about ``block_bytes`` of text."""
+    """The test items that are long enough, in blocks of about ``block_bytes`` of text."""
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
@@ -139,29 +143,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int,
         if len(texts):
             words, first = word_hashes(texts)
             items = [(r["item_id"], words[a:b]) for r, a, b in zip(taken, first, first[1:])]
-            yield [item for item in items if len(item[1]) >= NGRAM_WORDS]
-
-
-def _rare_seeds(texts: DataFrame, items: list[tuple[int, np.ndarray]]) -> Seeds:
-    """Seeds from the rarer half of each item's n-grams, by their count over all texts."""
-    every = _seeds(items, [np.arange(len(words) - NGRAM_WORDS + 1) for _, words in items])
-
-    def count(batches):
-        total = np.zeros(len(every.hashes), np.int64)
-        for batch in batches:
-            for start, stop in text_slices(batch.column(0)):
-                words, _ = word_hashes(batch.column(0).slice(start, stop - start))
-                total += np.bincount(every.find(ngram_hashes(words, NGRAM_WORDS))[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    counted = texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()  # one row per seed
-    frequency = {int(every.hashes[r["seed"]]): r["n"] for r in counted}
-    wanted = []
-    for _, words in items:
-        often = np.array([frequency.get(int(g), 0) for g in ngram_hashes(words, NGRAM_WORDS)])
-        wanted.append(np.sort(np.argsort(often, kind="stable")[: (len(often) + 1) // 2]))
-    return _seeds(items, wanted)
+            yield [item for item in items if len(item[1]) >= MIN_ITEM_WORDS]
 
 
 def contaminations(text: Column, seeds: Seeds, min_score: float = MIN_SCORE) -> Column:
@@ -172,9 +154,9 @@ def contaminations(text: Column, seeds: Seeds, min_score: float = MIN_SCORE) ->
         found = [[] for _ in range(len(texts))]
         for start, stop in text_slices(texts):
             words, first = word_hashes(texts.slice(start, stop - start))
-            at, seed = seeds.find(ngram_hashes(words, NGRAM_WORDS))
+            at, seed = seeds.find(ngram_hashes(words, SEED_WORDS))
             doc = np.searchsorted(first, at, side="right") - 1
-            whole = at + NGRAM_WORDS <= first[doc + 1]
+            whole = at + SEED_WORDS <= first[doc + 1]
             hits = defaultdict(list)
             for d, a, s in zip(doc[whole].tolist(), at[whole].tolist(), seed[whole].tolist()):
                 hits[d].append((a - int(first[d]), s))
@@ -192,8 +174,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     """
     result = None
     for items in _blocks(benchmark, block_bytes):
-        seeds = _rare_seeds(docs.select("text"), items)
-        found = docs.select("doc_id", F.explode(contaminations(F.col("text"), seeds, min_score)).alias("hit")).select("doc_id", "hit.*")
+        found = docs.select("doc_id", F.explode(contaminations(F.col("text"), all_seeds(items), min_score)).alias("hit")).select("doc_id", "hit.*")
         result = found if result is None else result.unionByName(found)
     if result is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
@@ -208,5 +189,5 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test item, unchanged."""
     for items in _blocks(benchmark, BLOCK_BYTES):
-        docs = docs.where(F.size(contaminations(F.col("text"), _rare_seeds(docs.select("text"), items))) == 0)
+        docs = docs.where(F.size(contaminations(F.col("text"), all_seeds(items))) == 0)
     return docs

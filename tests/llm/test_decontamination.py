@@ -37,3 +37,15 @@ def test_a_seed_that_is_everywhere_still_finds_its_item(spark, documents_of):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert contaminated(docs, benchmark).count() == 50
     assert contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_copies_with_many_changed_words_are_found(spark, documents_of):
+    draw = random.Random(5)
+    items = [(i, prose(draw, 48)) for i in range(12)]
+    rows = []
+    for i, text in items:  # one word in six, five or four is made up
+        every = 6 - i % 3
+        edited = [f"new{i}x{k}" if k % every == every - 1 else word for k, word in enumerate(text.split())]
+        rows.append((i, prose(draw, 60) + " " + " ".join(edited) + " " + prose(draw, 60), None, None))
+    found = contaminated(documents_of(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i, _ in items}
