@@ -56,6 +56,42 @@ def test_repeated_passages_go_but_the_first(documents_of):
     assert all(found[i]["text"] == (text or "") for i, text, *_ in ODD)
 
 
+def test_copies_of_short_sentences_go(documents_of):
+    shouted = " ".join(f"{word}!!" for word in "BUY NOW OR CRY LATER AS ALL OUR RED HATS GO FOR HALF".split())
+    items = "- tea\n- milk\n- oats\n- figs\n- salt\n- rice\n- plums\n- bread\n- soap\n"
+    rows = [(1, shouted, None, None), (2, shouted, None, None), (3, items, None, None), (4, "To buy:\n" + items, None, None), (5, "No. Yes. No.", None, None)]
+    rows += [(6, "No. Yes. No.", None, None), (7, "spam " * 60, None, None)]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_passages(documents_of(rows)).collect()}
+    assert [found[i] for i in (2, 4)] == ["", "To buy:\n"]
+    assert all(found[i] == rows[i - 1][1] for i in (1, 3, 5, 6))
+    assert found[7].count("spam") >= 8  # the first run of a text that repeats itself stays
+
+
+def test_passages_go_wherever_in_a_sentence_they_start(documents_of):
+    draw = random.Random(6)
+
+    def words(n):
+        return " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+
+    passages = [words(60) for _ in range(20)]
+    rows = [(i, f"{words(5)} {text} {words(9)}.", None, None) for i, text in enumerate(passages)]
+    rows += [(100 + i, f"{words(7 + i)} {text} {words(4)}.", None, None) for i, text in enumerate(passages)]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_passages(documents_of(rows)).collect()}
+    for i, text in enumerate(passages):
+        assert found[i] == rows[i][1]
+        assert sum(word in found[100 + i] for word in text.split()) < 30
+
+
+def test_copies_without_spaces_between_words_go(documents_of):
+    # Made-up text: characters in no meaningful order.
+    draw = random.Random(7)
+    plain = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(120))
+    stopped = "".join("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(11)) + "。" for _ in range(6))
+    rows = [(1, plain, None, None), (2, plain, None, None), (3, stopped, None, None), (4, "\u4e00\u4e8c。" + stopped, None, None)]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_passages(documents_of(rows)).collect()}
+    assert found == {1: plain, 2: "", 3: stopped, 4: "\u4e00\u4e8c。"}
+
+
 def test_lines_on_many_sites_go_everywhere(documents_of):
     wide = "All rights reserved."
     rows = [(i, f"{wide}\nText {i}\nOnly on one site.", None, f"site{i % 12}" if i < 24 else "site0") for i in range(40)] + ODD
