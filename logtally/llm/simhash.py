@@ -163,6 +163,25 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    kept = stored(near_duplicates(docs).where("doc_id = component").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Repeated rows are copies like any others, so one of them stays.  Documents
+    without a doc_id come last in their group, and stay if they are alone.
+    """
+    content = F.xxhash64("text").alias("content")
+    found = stored(docs.select("doc_id", content, fingerprint(F.col("text")).alias("print")), "fingerprints")
+    rows = found.groupBy("print", "doc_id", "content").agg(F.count("*").alias("n"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "content", "n")).alias("best")
+    prints = stored(rows.groupBy("print").agg(best).withColumn("id", F.col("print")), "distinct-fingerprints")
+    kept = prints.join(print_components(prints.select("print", "id")), "print").groupBy("component").agg(F.min("best").alias("best"))
+    kept = stored(kept.select(F.col("best.doc_id").alias("kept_id"), F.col("best.content").alias("kept_content"), F.col("best.n").alias("rows")), "kept-documents")
+    repeated = stored(kept.where("rows > 1"), "kept-repeated-rows")
+
+    def same(keys: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(keys["kept_id"]) & (F.xxhash64(docs["text"]) == keys["kept_content"])
+
+    single = kept.where("rows = 1")
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    one_each = docs.join(repeated, same(repeated)).select(doc, repeated["kept_id"], repeated["kept_content"])
+    one_each = one_each.groupBy("kept_id", "kept_content").agg(F.first("doc").alias("doc")).select("doc.*")
+    return docs.join(single, same(single), "left_semi").select(*docs.columns).unionByName(one_each)

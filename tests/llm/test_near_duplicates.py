@@ -57,3 +57,12 @@ def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(60, 70)] + [(90, 90), (50, 60)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(21)} | {i: 50 for i in [50, *range(60, 70)]}
+
+
+def test_repeated_rows_and_rows_without_an_id_count_as_documents(documents_of):
+    texts = [" ".join(f"{word}{i}" for word in "stone river cloud meadow lantern harbour".split()) for i in range(5)]
+    rows = [(1, texts[0], "en", "a")] * 3 + [(None, texts[1], "en", "a"), (None, texts[2], "en", "b"), (None, texts[3], "en", "a"), (4, texts[3], "en", "b")]
+    rows += [(None, texts[4], "en", "a")] * 2
+    kept = drop_near_duplicates(documents_of(rows)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept if r["doc_id"]) == [(texts[0], 1), (texts[3], 4)]
+    assert sorted(r["text"] for r in kept) == sorted(texts)
