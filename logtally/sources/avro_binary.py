@@ -22,6 +22,8 @@ import pyarrow as pa
 
 from pyspark.sql import types as T
 
+from logtally.sources.utf8 import as_text
+
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
 _SPARK_TYPES = {
@@ -103,8 +105,6 @@ def arrow_type(field: AvroField) -> pa.DataType:
 
 def _binary_parts(values: pa.Array):
     """Return (row starts, row ends, data bytes, is-null mask) for a binary array."""
-    if isinstance(values, pa.ChunkedArray):
-        values = values.combine_chunks()
     n = len(values)
     if pa.types.is_large_binary(values.type):
         off_dtype = np.int64
@@ -153,43 +153,20 @@ def _read_varint(data, pos, end, live, max_bytes):
     return value, used, ok
 
 
-def _gather(data, starts, lengths):
-    """Concatenate byte ranges into one buffer, returning (offsets, bytes)."""
-    lengths = lengths.astype(np.int64)
-    offsets = np.zeros(len(lengths) + 1, dtype=np.int64)
-    np.cumsum(lengths, out=offsets[1:])
-    total = int(offsets[-1])
-    if total == 0:
-        return offsets, np.zeros(0, dtype=np.uint8)
-    index = np.repeat(starts - offsets[:-1], lengths) + np.arange(total, dtype=np.int64)
-    return offsets, data[index]
-
-
-def _as_binary_array(offsets, payload) -> pa.Array:
-    if offsets[-1] > _INT32_MAX:
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(payload)]
-        )
-    return pa.Array.from_buffers(
-        pa.binary(),
-        len(offsets) - 1,
-        [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(payload)],
-    )
+def _slices(values: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The given byte ranges of a binary column's data, which must be in order and apart, as a column.
 
-
-def _utf8_ok(binary: pa.Array) -> np.ndarray:
-    """Per-row UTF-8 validity; the common all-valid case costs one Arrow cast."""
-    try:
-        binary.cast(pa.large_string() if pa.types.is_large_binary(binary.type) else pa.string())
-        return np.ones(len(binary), dtype=bool)
-    except pa.ArrowInvalid:
-        out = np.ones(len(binary), dtype=bool)
-        for i, raw in enumerate(binary.to_pylist()):
-            try:
-                raw.decode("utf-8")
-            except UnicodeDecodeError:
-                out[i] = False
-        return out
+    The ranges and the gaps between them are laid over the data as they lie, and
+    only the ranges are copied.
+    """
+    large = pa.types.is_large_binary(values.type)
+    if not len(starts):
+        return pa.array([], values.type)
+    bounds = np.empty(2 * len(starts), np.int64 if large else np.int32)
+    bounds[::2], bounds[1::2] = starts, starts + lengths
+    data = values.buffers()[2] or pa.py_buffer(b"")
+    every = pa.Array.from_buffers(values.type, len(bounds) - 1, [None, pa.py_buffer(bounds), data])
+    return every.take(pa.array(np.arange(0, len(bounds) - 1, 2)))
 
 
 @dataclass
@@ -204,9 +181,12 @@ class DecodedBatch:
 def decode_datums(values: pa.Array, fields: list[AvroField], keep: set[str] | None = None) -> DecodedBatch:
     """Decode every payload of ``values`` against ``fields``.
 
-    ``keep`` names the fields to materialise; all fields are still walked and
-    checked, so whether a row decodes never depends on ``keep``.
+    ``keep`` names the fields to return; the others are walked past but not
+    copied, so whether a row decodes never depends on ``keep``.  Invalid UTF-8 in
+    a string is repaired and rejects nothing.
     """
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
     start, end, data, is_null = _binary_parts(values)
     n = len(start)
     empty = ~is_null & (end <= start)
@@ -261,20 +241,6 @@ def decode_datums(values: pa.Array, fields: list[AvroField], keep: set[str] | No
             value = raw.view("<f4" if width == 4 else "<f8").reshape(-1)
             pos = pos + np.where(present, width, 0)
             slots[field.name] = (kind, present, value)
-    # UTF-8 validity of every string field decides decodability.
-    strings = {}
-    for field in fields:
-        slot = slots[field.name]
-        if slot[0] == "string":
-            _, present, body, length = slot
-            rows = present & ok
-            offsets, payload = _gather(data, body[rows], length[rows])
-            arr = _as_binary_array(offsets, payload)
-            valid = _utf8_ok(arr)
-            if not valid.all():
-                bad_rows = np.flatnonzero(rows)[~valid]
-                ok[bad_rows] = False
-            strings[field.name] = (rows, arr)
     reason = [None] * n
     for i in np.flatnonzero(~ok):
         reason[i] = "null" if is_null[i] else ("empty" if empty[i] else "malformed")
@@ -285,17 +251,11 @@ def decode_datums(values: pa.Array, fields: list[AvroField], keep: set[str] | No
         kind = slot[0]
         present = slot[1] & ok
         mask_null = ~present[ok] if field.nullable else None
-        if kind == "string":
-            rows, arr = strings[field.name]
-            arr = arr.filter(pa.array(ok[rows]))
-            arr = arr.cast(pa.large_string() if pa.types.is_large_binary(arr.type) else pa.string())
-            if field.nullable:
-                arr = _null_where(arr, mask_null, present[ok])
-            columns[field.name] = arr
-        elif kind == "bytes":
+        if kind in ("string", "bytes"):
             _, _, body, length = slot
-            offsets, payload = _gather(data, body[present], length[present])
-            arr = _as_binary_array(offsets, payload)
+            arr = _slices(values, body[present], length[present])
+            if kind == "string":
+                arr = as_text(arr)
             if field.nullable:
                 arr = _null_where(arr, mask_null, present[ok])
             columns[field.name] = arr

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtally.sources import avro_binary
+from logtally.sources import avro_binary, utf8
 
 # The decode stage runs in Python workers.  Its code is shipped by value so the
 # workers need not have this package on their import path.
+cloudpickle.register_pickle_by_value(utf8)
 cloudpickle.register_pickle_by_value(avro_binary)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -1,5 +1,7 @@
 """Decoding bare Avro datums: fixed bytes, damaged payloads and round trips."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -45,13 +47,27 @@ def test_damaged_payloads_are_rejected_with_reasons():
     header = b"\x00\x00\x00\x00\x01" + KNOWN
     negative_length = b"\x01" + KNOWN[1:]
     runaway_varint = b"\xff" * 12
-    bad_utf8 = encode_datum(FIELDS, {
-        "ipv4": "x", "clientId": "c", "timestamp": "t", "requestUri": "r",
-        "status": 1, "contentSize": 2, "referrer": "-", "useragent": "u",
-    }).replace(b"\x02x", b"\x02\xff", 1)
-    out = decode([KNOWN + b"\x01\x02", KNOWN[:-1], header, None, b"", negative_length, runaway_varint, bad_utf8])
-    assert out.ok.tolist() == [True, False, False, False, False, False, False, False]
-    assert out.reason == [None, "malformed", "malformed", "null", "empty", "malformed", "malformed", "malformed"]
+    out = decode([KNOWN + b"\x01\x02", KNOWN[:-1], header, None, b"", negative_length, runaway_varint])
+    assert out.ok.tolist() == [True, False, False, False, False, False, False]
+    assert out.reason == [None, "malformed", "malformed", "null", "empty", "malformed", "malformed"]
+
+
+def test_invalid_utf8_is_repaired_and_rejects_nothing():
+    out = decode([KNOWN.replace(b"\x0e1.2.3.4", b"\x0e1.\xe2\x82.\xff4"), KNOWN])
+    assert out.ok.all()
+    assert out.columns["ipv4"].to_pylist() == ["1.\ufffd.\ufffd4", "1.2.3.4"]
+    assert out.columns["useragent"].to_pylist() == ["u", "u"]
+
+
+def test_only_wanted_fields_are_copied():
+    record = {"ipv4": "", "clientId": "", "timestamp": "", "requestUri": "r" * 500_000, "status": 1, "contentSize": 2, "referrer": "-", "useragent": ""}
+    values = pa.array([encode_datum(FIELDS, record)] * 100, pa.binary())  # 50 MB
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    out = decode_datums(values, FIELDS, {"status"})
+    assert tracemalloc.get_traced_memory()[1] < 1 << 20 and pa.total_allocated_bytes() - before < 1 << 20
+    tracemalloc.stop()
+    assert list(out.columns) == ["status"] and out.columns["status"].to_pylist() == [1] * 100
 
 
 def test_int_outside_32_bits_is_malformed():
