@@ -1,7 +1,7 @@
 """Run one named job and write its result.
 
     spark-submit --py-files logtally.zip logtally/__main__.py <job> <data_dir> <output> [--format parquet]
-    spark-submit ... stream_log_counters <data_dir> --store <folder> --follow [--brokers host:port]
+    spark-submit ... stream_log_counters <data_dir> --store <folder> --follow [--brokers host:port] [--cap 20000]
     python -m logtally --list
 
 Jobs that keep a store go on from it when ``--store`` names the same folder
@@ -29,6 +29,7 @@ def main(argv=None) -> int:
     parser.add_argument("--store", help="folder in which the job keeps its totals and read positions")
     parser.add_argument("--follow", action="store_true", help="stream_log_counters: run until stopped")
     parser.add_argument("--brokers", help="with --follow: read the topic from this message queue")
+    parser.add_argument("--cap", type=int, help="with --follow: most messages of the queue (or files) in one batch")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     catalog = jobs()
@@ -42,7 +43,7 @@ def main(argv=None) -> int:
         if args.job != "stream_log_counters" or not args.store:
             parser.error("--follow needs the job stream_log_counters and a --store")
         spark = build_session(app_name=f"logtally-{args.job}")
-        follow_log_counters(spark, args.data_dir, args.store, args.brokers).awaitTermination()
+        follow_log_counters(spark, args.data_dir, args.store, args.brokers, cap=args.cap).awaitTermination()
         return 0
     if not args.output:
         parser.error("give an output path")

@@ -8,7 +8,7 @@ offset order is handled in bounded blocks of offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.timefmt import utc_second
@@ -16,6 +16,8 @@ from logtally.operators.joins import bounded_broadcast
 
 #: Offsets per block when offset order matters; a block is sorted by one task.
 OFFSET_BLOCK = 1 << 20
+#: Offsets that one of Spark's bitmaps holds.
+BITMAP_OFFSETS = 1 << 15
 #: The ingestion cap: messages per second per partition.
 RATE_CAP_PER_SECOND = 500
 
@@ -61,24 +63,31 @@ def unread_messages(messages: DataFrame, start: DataFrame | None, until: DataFra
     return wanted.join(bounded_broadcast(ranges), "partition").where(inside).drop("_start", "_until")
 
 
-def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+def offset_gaps(messages: DataFrame, block: int = BITMAP_OFFSETS) -> DataFrame:
     """Holes in each partition's offsets: gap_from, gap_until (exclusive), missing.
 
-    Offsets are ordered within blocks of ``block`` offsets; the gap between
-    neighbouring non-empty blocks is found from per-block minimum and maximum,
-    which are aggregated map-side, so only the in-block ordering shuffles every
-    offset.  A repeated offset follows itself at distance 0 and is never a gap.
+    Each block of ``block`` offsets (at most ``BITMAP_OFFSETS``) becomes a bitmap
+    of those present, merged before and after the shuffle, so no offset is
+    shuffled itself.  Only bitmaps with a hole are looked into.  The gap between
+    neighbouring blocks follows from their smallest and largest offsets.
     """
-    present = messages.select(
-        "partition", "offset", F.floor(F.col("offset") / F.lit(block)).alias("block")
+    number = F.floor(F.col("offset") / F.lit(block))
+    at = F.col("offset") - number * block
+    blocks = messages.groupBy("partition", number.alias("block")).agg(
+        F.bitmap_construct_agg(at).alias("bits"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
     )
-    inside = Window.partitionBy("partition", "block").orderBy("offset")
-    within = (
-        present.select("partition", "offset", F.lag("offset").over(inside).alias("prev"))
-        .where(F.col("offset") - F.col("prev") > 1)
-        .select("partition", (F.col("prev") + 1).alias("gap_from"), F.col("offset").alias("gap_until"))
-    )
-    blocks = present.groupBy("partition", "block").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+
+    def present(offset: Column) -> Column:
+        place = (offset - F.col("block") * block).cast("int")
+        byte = F.conv(F.hex(F.substr("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.getbit(byte, place % 8) == 1
+
+    holed = blocks.where(F.bitmap_count("bits") < F.col("hi") - F.col("lo") + 1)
+    missing = holed.select("*", F.filter(F.sequence("lo", "hi"), lambda o: ~present(o)).alias("missing"))
+    starts = F.filter("missing", lambda o: present(o - 1))
+    ends = F.transform(F.filter("missing", lambda o: present(o + 1)), lambda o: o + 1)
+    gaps = F.arrays_zip(starts.alias("gap_from"), ends.alias("gap_until"))
+    within = missing.select("partition", F.explode(gaps).alias("gap")).select("partition", "gap.gap_from", "gap.gap_until")
     across = (
         blocks.select(
             "partition", "lo", F.lag("hi").over(Window.partitionBy("partition").orderBy("block")).alias("prev_hi")

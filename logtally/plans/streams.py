@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.counters import FOUR_METRICS, LOG_VOLUME_BY_MINUTE, VISITS_BY_COUNTRY
-from logtally.operators.topic_health import advance_positions
+from logtally.operators.topic_health import RATE_CAP_PER_SECOND, advance_positions
 from logtally.plans import inputs
 from logtally.plans.access_lines import ACCESS_LINE_COUNTERS_SQL
 from logtally.plans.counters import FOUR_COUNTERS_SQL, LOG_VOLUME_BY_MINUTE_SQL
@@ -23,18 +23,21 @@ from logtally.plans.topic import stored_positions
 from logtally.session import new_work_dir
 from logtally.sources.tables import ACCESS_LINES, LOG_MESSAGES, table_path
 from logtally.streaming.access_lines import AccessLineCounterJob
-from logtally.streaming.counters import LogCounterJob
+from logtally.streaming.counters import AuditJob, LogCounterJob, ProgressLog
 from logtally.streaming.sources import file_stream, file_topic_stream, kafka_topic_stream
 from logtally.streaming.stores import BatchStore, RunStore
 from logtally.streaming.top_pages import TopPagesJob
 from logtally.streaming.windowed import windowed_stream, start_windowed_counts
 
+#: Messages per partition that a 5-second batch takes at the rate cap.
+CAP_PER_BATCH = 5 * RATE_CAP_PER_SECOND
 
 #: The jobs of this module, each taking (spark, data_dir).
 JOBS = (
     "stream_log_counters",
     "stream_volume_by_minute",
     "stream_from_committed_offsets",
+    "stream_ingestion_audit",
     "stream_windowed_counts",
     "approx_top_pages_stream",
     "stream_access_line_counters",
@@ -57,17 +60,21 @@ def stream_log_counters(spark: SparkSession, data_dir: str, store_root: str | No
 
 
 def follow_log_counters(spark: SparkSession, data_dir: str, store_root: str, brokers: str | None = None,
-                        seconds: int = 5) -> StreamingQuery:
+                        seconds: int = 5, cap: int | None = None) -> StreamingQuery:
     """Start the main job on ``store_root`` with a micro-batch every ``seconds`` until it is stopped.
 
     Messages come from the queue at ``brokers``, or else from files arriving in
-    the stored topic's folder.
+    the stored topic's folder.  ``cap`` limits a micro-batch, so that the backlog
+    after an outage comes in parts: messages over all partitions of a queue, or
+    files.  The store also notes, as Spark reports them, when nothing arrived
+    (``idle``) and which offsets of a queue each batch took (``ranges``).
     """
     if brokers:
-        messages = kafka_topic_stream(spark, brokers, inputs.DEFAULT_TOPIC)
+        messages = kafka_topic_stream(spark, brokers, inputs.DEFAULT_TOPIC, max_offsets_per_trigger=cap)
     else:
-        messages = file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES))
+        messages = file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES), max_files_per_trigger=cap)
     job = counter_job(spark, data_dir, store_root=store_root)
+    spark.streams.addListener(ProgressLog(job.store))
     return job.start(messages, {"processingTime": f"{int(seconds)} seconds"})
 
 
@@ -92,6 +99,19 @@ def stream_from_committed_offsets(spark: SparkSession, data_dir: str, store_root
     return job.totals()
 
 
+def stream_ingestion_audit(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                           cap: int = CAP_PER_BATCH) -> DataFrame:
+    """Per batch and partition, the offsets taken when the backlog is read at ``cap`` messages per partition and batch."""
+    job = AuditJob(BatchStore(spark, store_root or new_work_dir(spark, "ingestion-audit")), cap)
+    notes = ProgressLog(job.store)
+    spark.streams.addListener(notes)
+    try:
+        job.start(file_topic_stream(spark, table_path(data_dir, LOG_MESSAGES)), {"availableNow": True}).awaitTermination()
+    finally:
+        spark.streams.removeListener(notes)
+    return job.audit()
+
+
 def stream_windowed_counts(spark: SparkSession, data_dir: str, watermark_delay: str = "10 minutes") -> DataFrame:
     """The four counters per 30 s window sliding by 5 s, dropping events behind the watermark."""
     root = new_work_dir(spark, "windowed-counts")
@@ -139,3 +159,12 @@ SELECT metric, key, count(*) AS count FROM (
   UNION ALL SELECT 'visits_by_country', country FROM {_UNREAD} WHERE country IS NOT NULL
 ) GROUP BY metric, key
 """
+
+# Batch b takes, per partition, the messages ranked 2500*b+1 .. 2500*(b+1) by offset.
+STREAM_INGESTION_AUDIT_SQL = """
+SELECT ((r - 1) // 2500)::BIGINT AS batch_id, "partition", min("offset") AS from_offset,
+       max("offset") + 1 AS until_offset, count(*) AS records
+FROM (SELECT "partition", "offset", row_number() OVER (PARTITION BY "partition" ORDER BY "offset") AS r
+      FROM log_messages)
+GROUP BY 1, 2
+"""

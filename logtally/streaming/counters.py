@@ -1,6 +1,6 @@
 """The counter stream: the topic in, exact running totals out.
 
-Every micro-batch is decoded once and kept in memory while four outputs are
+Every micro-batch is decoded once, and kept in memory until four outputs are
 written under the store root, each replacing an earlier attempt of the same
 batch:
 
@@ -20,12 +20,14 @@ The stream itself holds no state; totals are sums over the stored increments.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from logtally.operators.counters import (
@@ -38,15 +40,22 @@ from logtally.operators.counters import (
     metric_keys,
 )
 from logtally.operators.joins import bounded_broadcast
+from logtally.operators.topic_health import offset_ranks
 from logtally.sources.topic import decode_messages, decoded_events
 from logtally.streaming.stores import BatchStore
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def ingestion_audit(decoded: DataFrame) -> DataFrame:
-    """Per partition of one batch: smallest offset, largest plus one, records."""
-    return decoded.groupBy("partition").agg(
+#: Audit rows as stored, whether or not a cap cuts batches into steps.
+AUDIT_SCHEMA = T.StructType([
+    T.StructField(name, T.LongType()) for name in ("step", "partition", "from_offset", "until_offset", "records")
+])
+
+
+def ingestion_audit(messages: DataFrame, *by: str) -> DataFrame:
+    """Per partition (and ``by``) of one batch: smallest offset, largest plus one, records."""
+    return messages.groupBy(*by, "partition").agg(
         F.min("offset").alias("from_offset"),
         (F.max("offset") + 1).alias("until_offset"),
         F.count(F.lit(1)).alias("records"),
@@ -54,17 +63,28 @@ def ingestion_audit(decoded: DataFrame) -> DataFrame:
 
 
 class AuditJob:
-    """Store what each micro-batch took from each partition, and when there was nothing to take.
+    """Store what each micro-batch took from each partition.
 
-    Payloads are neither read nor decoded.  Spark starts no batch while nothing
-    arrives; it reports such idle triggers to :class:`IdleLog` instead.
+    Payloads are neither read nor decoded.  With a ``cap``, a micro-batch is
+    stored in steps of at most that many messages per partition, the batches in
+    which a queue with this rate cap delivers the same backlog: files can only
+    be taken whole, however many messages they hold.  Triggers for which nothing
+    arrived are noted by :class:`ProgressLog`.
     """
 
-    def __init__(self, store: BatchStore):
+    def __init__(self, store: BatchStore, cap: int | None = None):
         self.store = store
+        self.cap = cap
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write_batch("audit", ingestion_audit(batch), batch_id)
+        step = F.lit(0).cast("bigint")
+        if self.cap:
+            batch = offset_ranks(batch)
+            step = F.floor((F.col("rank") - 1) / self.cap)
+        done = self.store.read("audit", AUDIT_SCHEMA).where(F.col("batch_id") < batch_id).agg(F.max("step")).first()[0]
+        first = 0 if done is None else done + 1
+        ranges = ingestion_audit(batch.withColumn("step", step + first), "step")
+        self.store.write_batch("audit", ranges, batch_id)
 
     def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return (
@@ -75,17 +95,20 @@ class AuditJob:
         )
 
     def audit(self) -> DataFrame:
-        """One row per batch and partition that got messages."""
-        return self.store.read("audit").select(
-            F.col("batch_id").cast("bigint").alias("batch_id"), "partition", "from_offset", "until_offset", "records"
+        """One row per batch (or step, with a cap) and partition that got messages."""
+        return self.store.read("audit", AUDIT_SCHEMA).select(
+            F.col("step").alias("batch_id"), "partition", "from_offset", "until_offset", "records"
         )
 
 
-class IdleLog(StreamingQueryListener):
-    """Appends a row (query id, time) to ``idle`` in the store whenever a stream reports that nothing arrived.
+class ProgressLog(StreamingQueryListener):
+    """Stores what Spark itself reports about streams, without another look at the data.
 
-    Register it with ``spark.streams.addListener``.  Spark reports at most once
-    per ``spark.sql.streaming.noDataProgressEventInterval``.
+    ``ranges`` gets the offsets that each batch took from each partition, for
+    sources that know them, as a message queue does.  ``idle`` gets a row (query
+    id, time) for each batch without rows and each report that nothing arrived.
+    Register it with ``spark.streams.addListener``.  Spark reports idle streams
+    at most once per ``spark.sql.streaming.noDataProgressEventInterval``.
     """
 
     def __init__(self, store: BatchStore):
@@ -95,16 +118,41 @@ class IdleLog(StreamingQueryListener):
         pass
 
     def onQueryProgress(self, event) -> None:
-        pass
+        progress = event.progress
+        ranges = [r for source in progress.sources for r in partition_ranges(source.startOffset, source.endOffset)]
+        if ranges:
+            rows = self.store.spark.createDataFrame(ranges, "topic string, partition bigint, from_offset bigint, until_offset bigint")
+            self.store.write_batch("ranges", rows.coalesce(1), progress.batchId)
+        if progress.numInputRows == 0:
+            self._note_idle(progress.id, progress.timestamp)
 
     def onQueryIdle(self, event) -> None:
-        row = self.store.spark.createDataFrame([(str(event.id), event.timestamp)], "query_id string, at string")
+        self._note_idle(event.id, event.timestamp)
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def _note_idle(self, query_id, at: str) -> None:
+        row = self.store.spark.createDataFrame([(str(query_id), at)], "query_id string, at string")
         row.select("query_id", F.col("at").cast("timestamp").alias("at")).write.mode("append").parquet(
             self.store.path("idle")
         )
 
-    def onQueryTerminated(self, event) -> None:
-        pass
+
+def partition_ranges(start: str | None, end: str | None) -> list[tuple[str, int, int, int]]:
+    """(topic, partition, from, until) of each partition that moved, from a queue source's start and end positions.
+
+    Positions are JSON, ``{"topic": {"0": 17}}``.  A partition without a start is
+    new and read from 0.  Sources that report anything else have no partitions.
+    """
+    start, end = (json.loads(text) if text else None for text in (start, end))
+    if not isinstance(end, dict) or not all(isinstance(partitions, dict) for partitions in end.values()):
+        return []
+    moved = []
+    for topic, partitions in end.items():
+        before = (start or {}).get(topic, {})
+        moved += [(topic, int(p), int(before.get(p, 0)), int(until)) for p, until in partitions.items() if until > before.get(p, 0)]
+    return sorted(moved)
 
 
 class LogCounterJob:
@@ -151,8 +199,9 @@ class LogCounterJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write every output of one micro-batch, replacing an earlier attempt.
 
-        The batch is decoded once and kept while its four outputs are written
-        as concurrent Spark jobs; the batch is finished only when all succeeded.
+        Writing the counts reads, decodes and keeps every message once; the other
+        outputs are then written from what was kept.  The batch is finished only
+        when all succeeded.
         """
         needed = fields_for(self.metrics, ("requestUri", "ipv4", "timestamp"))
         decoded = decode_messages(batch, self.schema_json, self.on_error, fields=needed).persist(
@@ -168,11 +217,11 @@ class LogCounterJob:
             missing = event_rejects(enriched, self.metrics)
             if missing is not None:
                 rejects = rejects.unionByName(missing.withColumn("value", F.lit(None).cast("binary")))
+            self.store.write_batch("increments", count_keys(metric_keys(enriched, self.metrics)), batch_id)
             outputs = {
                 "batches": decoded.agg(F.count(F.lit(1)).alias("records")),
                 "audit": ingestion_audit(decoded),
                 "rejects": rejects,
-                "increments": count_keys(metric_keys(enriched, self.metrics)),
             }
             with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
                 futures = [pool.submit(self.store.write_batch, kind, df, batch_id) for kind, df in outputs.items()]

@@ -246,29 +246,66 @@ def test_stored_jobs_go_on_from_their_store(spark, small_dir, scratch_dir):
         assert first and _rows(job(spark, small_dir, store_root=root)) == first, job.__name__
 
 
-def test_audit_notes_batches_and_idle_triggers(spark, scratch_dir):
+def test_each_message_is_decoded_once_per_batch(spark, scratch_dir):
+    rows = make_messages(n=400, seed=15)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(4)
+    job = LogCounterJob(BatchStore(spark, f"{scratch_dir}/store"), EVENT_SCHEMA, _lookup(spark), FIVE_METRICS)
+    job.process_batch(batch.mapInArrow(counted, batch.schema), 0)
+    assert read.value == len(rows)
+    assert job.store.read("batches").collect() == [(len(rows), 0)]
+    assert _rows(job.totals()) == _batch_counts(spark, rows, FIVE_METRICS)
+
+
+def test_following_job_takes_a_cap_and_notes_idle_triggers(spark, small_dir, scratch_dir):
+    import shutil
     import time
 
-    from logtally.streaming.counters import AuditJob, IdleLog
+    from logtally.plans.streams import follow_log_counters
 
-    rows = make_messages(n=60, seed=8)
-    folder = write_files(spark, rows, f"{scratch_dir}/topic", pieces=2)
-    job = AuditJob(BatchStore(spark, f"{scratch_dir}/store"))
-    idle = IdleLog(job.store)
+    for table in ("schema_registry", "ip_prefixes"):
+        shutil.copy(f"{small_dir}/{table}.parquet", scratch_dir)
+    rows = make_messages(n=90, seed=8)
+    write_files(spark, rows, f"{scratch_dir}/log_messages.parquet", pieces=3)
     spark.conf.set("spark.sql.streaming.noDataProgressEventInterval", "200")
-    spark.streams.addListener(idle)
+    query = follow_log_counters(spark, scratch_dir, f"{scratch_dir}/store", seconds=0, cap=1)
+    store = BatchStore(spark, f"{scratch_dir}/store")
     try:
-        query = job.start(file_topic_stream(spark, folder, max_files_per_trigger=1), {"processingTime": "100 milliseconds"})
-        until = time.time() + 60
-        while time.time() < until and not os.path.exists(job.store.path("idle") + "/_SUCCESS"):
+        until = time.time() + 90
+        while time.time() < until and not os.path.exists(store.path("idle") + "/_SUCCESS"):
             time.sleep(0.2)
-        query.stop()
     finally:
-        spark.streams.removeListener(idle)
+        query.stop()
         spark.conf.unset("spark.sql.streaming.noDataProgressEventInterval")
-    audit = job.audit().collect()
-    assert {r["batch_id"] for r in audit} == {0, 1} and sum(r["records"] for r in audit) == len(rows)
-    assert spark.read.parquet(job.store.path("idle")).where("at is not null").count() > 0
+    assert store.read("batches").agg(F.count("*"), F.sum("records")).first() == (3, len(rows))
+    assert spark.read.parquet(store.path("idle")).where("at is not null").count() > 0
+
+
+def test_offsets_that_a_queue_reports_become_ranges():
+    from logtally.streaming.counters import partition_ranges
+
+    end = '{"access_logs": {"0": 20, "1": 7, "2": 3}}'
+    assert partition_ranges(None, end) == [("access_logs", 0, 0, 20), ("access_logs", 1, 0, 7), ("access_logs", 2, 0, 3)]
+    assert partition_ranges('{"access_logs": {"0": 12, "1": 7}}', end) == [("access_logs", 0, 12, 20), ("access_logs", 2, 0, 3)]
+    assert partition_ranges('{"logOffset": 1}', '{"logOffset": 2}') == []
+    assert partition_ranges("3", "4") == partition_ranges(None, None) == []
+
+
+def test_audit_cuts_large_batches_at_the_cap(spark, scratch_dir):
+    from logtally.streaming.counters import AuditJob
+
+    job = AuditJob(BatchStore(spark, f"{scratch_dir}/store"), cap=3)
+    first = [(0, offset) for offset in (0, 1, 2, 5, 6, 7, 9)] + [(1, 4)]
+    for batch_id, rows in enumerate([first, [], [(0, 10), (1, 5)]]):
+        for _ in range(2):  # a replayed batch replaces itself
+            job.process_batch(spark.createDataFrame(rows, "partition bigint, offset bigint"), batch_id)
+    assert _rows(job.audit()) == [(0, 0, 0, 3, 3), (0, 1, 4, 5, 1), (1, 0, 5, 8, 3), (2, 0, 9, 10, 1), (3, 0, 10, 11, 1), (3, 1, 5, 6, 1)]
 
 
 def test_totals_look_only_at_batches_after_the_snapshot(spark, scratch_dir):

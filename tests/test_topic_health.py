@@ -103,3 +103,13 @@ def test_gaps_and_ranks_for_any_block_size(spark, pairs, block):
     for p in {r[0] for r in rows}:
         for i, o in enumerate(sorted({o for q, o in pairs if q == p}), 1):
             assert ranks[(p, o)] == i
+
+
+def test_gaps_shuffle_bitmaps_instead_of_offsets(spark):
+    rows = [(p, o) for p in (0, 1) for o in range(100_000) if o % 40_000 != 7 and not 50_000 <= o < 50_003]
+    gaps = topic_health.offset_gaps(spark.createDataFrame(rows, "partition bigint, offset bigint"))
+    assert sorted(tuple(r) for r in gaps.collect()) == [
+        (p, start, end, end - start) for p in (0, 1) for start, end in ((7, 8), (40_007, 40_008), (50_000, 50_003), (80_007, 80_008))
+    ]
+    plan = gaps._jdf.queryExecution().executedPlan().toString()
+    assert "partial_bitmap_construct_agg" in plan
