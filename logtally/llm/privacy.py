@@ -7,8 +7,9 @@ an entity points to it: ``log2(P(entity | word) / P(entity))`` bits out of the
 ``-log2 P(entity)`` bits that single the entity out.  Words that give away
 more than a set share are hidden wherever they stand.
 
-Equal surroundings count once.  Copies of one page are no evidence, while a
-name that comes with a phone number in several different texts is.
+Documents are counted, each word once.  Copies of a page with the entity count as
+one, for the word beside the entity as for the word itself, so they change
+nothing.  Evidence takes several different texts.
 
 Everything is a DataFrame expression.
 """
@@ -20,14 +21,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import WORD, documents, stored
+from logtally.llm.tables import documents, stored
 
 #: A word is hidden if it gives away at least this share of an entity's information ...
 MIN_DISCLOSURE = 0.9
-#: ... in at least this many different surroundings.
-MIN_CONTEXTS = 3
-#: Characters looked at on either side of an entity.
-REACH = 60
+#: ... in at least this many different texts.
+MIN_TEXTS = 3
+#: Characters looked at on either side of an entity, a few lines.
+REACH = 400
+#: A word: letters and digits, also several parts joined by hyphens, apostrophes or underscores.
+WORD_FORM = r"[\p{L}\p{M}\p{N}]++(?:['’_-][\p{L}\p{M}\p{N}]++)*+"
 
 #: Look-behinds only let a match start where a run starts, as one started later would end the same way.
 PATTERNS = {
@@ -83,30 +86,40 @@ def entities(text: Column) -> Column:
     return F.concat(*[find(text, kind, F.lit(pattern)) for kind, pattern in PATTERNS.items()])
 
 
-def disclosing_terms(found: DataFrame, min_disclosure: float = MIN_DISCLOSURE, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """The words (term) that give an entity away, from rows (doc_id, text, spans) of the whole corpus."""
-    near = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-    low = F.greatest(F.col("span.start") - REACH, F.lit(0))
-    before = F.regexp_replace(F.substr("text", low + 1, F.col("span.start") - low), r"^\S+\s", " ")
-    after = F.regexp_replace(F.substr("text", F.col("span.end") + 1, F.lit(REACH)), r"\s\S+$", " ")
-    around = near.select(
-        F.lower(F.substr("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))).alias("entity"), F.lower(F.concat_ws(" | ", before, after)).alias("around")
-    ).distinct()
-    words = F.array_distinct(F.regexp_extract_all("around", F.lit(r"(?<!\S)[(\"']*(\p{L}{4,})[.,;:!?)\"']*(?!\S)"), F.lit(1)))
-    pairs = around.select("entity", F.explode(words).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
-    pairs = stored(pairs.where(F.col("together") >= min_contexts), "entity-terms")
-    known = pairs.select("term").distinct()
-
-    plain = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}]+|[^\p{L}]+$", "")))
-    counts = found.select(F.explode(plain).alias("term")).join(known, "term").groupBy("term").agg(F.count("*").alias("n"))
-    total = found.select(F.regexp_count("text", F.lit(WORD)).alias("n")).agg(F.sum("n").alias("total"))
-    often = around.groupBy("entity").agg(F.count("*").alias("n_entity"))
+def _words(text: Column) -> Column:
+    """The different words of a text in lower case, without bare numbers."""
+    return F.filter(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_FORM), F.lit(0))), lambda w: w.rlike(r"\p{L}"))
+
+
+def _surroundings(text: Column) -> Column:
+    """Each entity of a text in lower case with the text before and after it, all different."""
+
+    def cut(span: Column) -> Column:
+        low = F.greatest(span["start"] - REACH, F.lit(0))
+        before = F.substr(text, low + 1, span["start"] - low)
+        before = F.when(low > 0, F.regexp_replace(before, r"^\S+\s", " ")).otherwise(before)
+        after = F.regexp_replace(F.substr(text, span["end"] + 1, F.lit(REACH)), r"\s\S+$", " ")
+        entity = F.lower(F.substr(text, span["start"] + 1, span["end"] - span["start"]))
+        return F.struct(entity.alias("entity"), F.concat_ws(" | ", before, after).alias("around"))
+
+    return F.array_distinct(F.transform(entities(text), cut))
+
+
+def disclosing_terms(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
+    """The words (term) that give an entity away, from rows (doc_id, text) of the whole corpus."""
+    near = docs.select(F.xxhash64("text").alias("content"), F.explode(_surroundings(F.col("text"))).alias("s"))
+    near = stored(near.groupBy("content", "s.entity", "s.around").agg(F.count("*").alias("copies")), "entity-surroundings")
+    often = near.select("content", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_texts)
+    pairs = near.join(often, "entity").select("content", "entity", "n_entity", "copies", F.explode(_words(F.col("around"))).alias("term")).distinct()
+    pairs = pairs.groupBy("entity", "n_entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    pairs = stored(pairs.where(F.col("texts") >= min_texts), "entity-terms")
     if pairs.isEmpty():
-        return known
-    rated = pairs.join(counts, "term").join(often, "entity").withColumn("total", F.lit(total.first()["total"]))
-    needed = F.log2(F.col("total") / F.col("n_entity"))
-    given = needed + F.log2(F.least(F.col("together") / F.col("n"), F.lit(1.0)))
-    return rated.where(given >= min_disclosure * needed).select("term").distinct()
+        return pairs.select("term")
+
+    counts = stored(docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n")), "documents-per-word")
+    needed = F.log2(F.lit(counts.agg(F.sum("n")).first()[0]) / F.col("n_entity"))
+    given = needed + F.log2(F.col("texts") / (F.col("n") - F.col("together") + F.col("texts")))
+    return pairs.join(counts, "term").where(given >= min_disclosure * needed).select("term").distinct()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -114,14 +127,14 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty.  Rows that repeat a doc_id must repeat its text.
     """
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", "text", entities(F.col("text")).alias("spans"))
-    terms = stored(disclosing_terms(found), "disclosing-terms")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.select("doc_id", "text", entities(F.col("text")).alias("spans"))
+    terms = stored(disclosing_terms(docs), "disclosing-terms")
     if terms.isEmpty():
         return found
-    plain = F.transform(F.regexp_extract_all("text", F.lit(r"\p{L}{4,}"), F.lit(0)), lambda w: F.lower(w))
-    held = found.select("doc_id", F.explode(F.array_distinct(plain)).alias("term")).join(terms, "term").groupBy("doc_id")
-    held = stored(held.agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms")), "terms-held")
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.col("terms"), F.lit(r")(?!\p{L})"))
+    held = docs.select("doc_id", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term").groupBy("doc_id")
+    held = stored(held.agg(F.array_join(F.reverse(F.sort_array(F.collect_set("term"))), "|").alias("terms")), "terms-held")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])(?iu:"), F.col("terms"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
     also = F.when(F.col("terms").isNotNull(), find(F.col("text"), TERM, pattern)).otherwise(F.array().cast(SPANS))
     return found.join(held, "doc_id", "left").select("doc_id", "text", F.concat("spans", also).alias("spans"))
 

@@ -1,9 +1,10 @@
+import hashlib
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from logtally.llm.privacy import PATTERNS, entities, personal_spans, redacted
+from logtally.llm.privacy import PATTERNS, document_privacy, entities, personal_spans, redacted
 from logtally.llm.quality import SYMBOLS, WINDOW, judge, measure
 from odd_rows import ODD
 
@@ -65,3 +66,35 @@ def test_a_name_that_always_comes_with_an_address_is_hidden(documents_of):
     assert found[0] == "By the north gate [TERM] left [EMAIL] for the north gate."
     assert found[10] == "Then [TERM] spoke." and found[20] == "By the way, nothing was left for them."
     assert personal_spans(documents_of([])).count() == 0
+
+
+def test_any_form_of_name_is_hidden_however_often_its_page_is_copied(documents_of):
+    """Made-up pages with a person beside or a few lines above one address."""
+    places = ["north gate", "old mill", "tall ships", "warm bread", "grey stones", "low bridge"]
+    filler = [(900 + i, f"By the {a} and the {b} they stood and read to us in the long evening.", None, None) for i, (a, b) in enumerate(zip(places, places[1:]))]
+    page = "{name} wrote this.\nIt was by the {place}.\nThe long evening was there.\n\nread to {address}"
+    names = {"Kim": "kk@corp.example", "Ann-Marie": "am@corp.example", "O'Neil": "on@corp.example", "Zebulon": "zeb@corp.example", "zed99": "+1 555 123 4567"}
+    rows = [
+        (100 * k + i, page.format(name=name, place=place, address=address), None, None)
+        for k, (name, address) in enumerate(names.items()) for i, place in enumerate(places)
+    ]
+    copies = [(10_000 + i, *rows[18][1:]) for i in range(200)]
+    found = {r[0]: r[1] for r in personal_spans(documents_of(rows + filler + copies)).select("doc_id", redacted(F.col("text"), F.col("spans"))).collect()}
+    for doc_id, text, *_ in rows:
+        assert found[doc_id].startswith("[TERM] wrote this.\nIt was by the"), (text, found[doc_id])
+    assert all(found[10_000 + i] == found[300] for i in range(200))
+    assert all(found[doc_id] == text for doc_id, text, *_ in filler)
+
+
+def test_document_privacy_columns(spark, small_dir):
+    found = document_privacy(spark, small_dir)
+    assert found.columns == ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
+    rows = {r["doc_id"]: r for r in found.collect()}
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    assert rows.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        mails = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        spans = [s for s in rows[doc_id]["spans"].split(",") if s]
+        assert [s for s in spans if s.startswith("email")] == mails and rows[doc_id]["n_email"] == len(mails)
+        base = ",".join(s for s in spans if not s.startswith("term"))
+        assert rows[doc_id]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
