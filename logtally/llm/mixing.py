@@ -1,19 +1,26 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
 Every source gets a target number of words by its weight, at most
-``MAX_REPEATS`` times what it holds.  Documents are dealt by a seeded hash to
-shards of bounded size.  In each shard, blocks of equal length go to the
-sources one after the other, each to the source with the highest quotient
-``target / (2 * blocks + 1)``.  A source then takes its quota of blocks from
-its own documents in the shard, laid end to end in seeded order: whole passes
-over all of them first, then a run of blocks from a seeded place.
-
-Everything is a DataFrame operation, and no step holds more than one source's
-share of one shard, so a source with most of the rows is no hot spot.
+``MAX_REPEATS`` times what it holds.  Blocks of equal length go to the sources
+one after the other, each to the source with the highest quotient
+``target / (2 * blocks + 1)``.  Instead of dealing single blocks, a search finds
+the divisor at which the rounded quotas add up.
+
+A source's documents are dealt by a seeded hash to shards of bounded size, as
+many as the source fills.  Its quota is shared among them by size, and what
+rounding leaves over in one shard goes on to the next, so nothing is lost
+however many shards there are.  In each shard the blocks are taken from the
+documents laid end to end in seeded order: whole passes over all of them first,
+then a run of blocks from a seeded place.
+
+Everything is a DataFrame operation, and no step holds more than one shard, so
+a source with most of the rows is no hot spot.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +31,13 @@ WEIGHTS = (1, 2, 3)
 #: No document is used more often than this.
 MAX_REPEATS = 3
 #: Words in a block, the unit in which sources get their quotas.
-BLOCK_WORDS = 64
-#: Expected words in a shard, over all sources.
-SHARD_WORDS = 4_000_000
+BLOCK_WORDS = 16
+#: Expected words in a shard of a source.
+SHARD_WORDS = 500_000
+#: Divisors tried at once in the search for the right one.
+TRIALS = 64
+#: Seats that are few enough to compare one by one.
+CONTESTED = 10_000
 SEED = 17
 
 
@@ -56,24 +67,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return sources.select("source", "source_size", target.alias("target"), "total")
 
 
-def block_quotas(cells: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Blocks for each (shard, source) by highest quotients, from rows (shard, source, target).
+def block_quotas(sources: DataFrame, block_words: int = BLOCK_WORDS, contested: int = CONTESTED) -> DataFrame:
+    """Rows (source, quota): blocks for each source by highest quotients, from rows (source, target).
 
-    A quota is never farther from the exact share than half the number of
-    sources, so only the seats in that range need their quotients compared.
+    A quota is ``target / divisor``, rounded.  Each look at the sources tries
+    many divisors and narrows their range, until at most ``contested`` seats lie
+    between its ends or all of them are ties.  These are decided by comparing
+    their quotients.  Of equal quotients the source that sorts first wins.
     """
-    shard = Window.partitionBy("shard")
-    exact = F.col("target") / block_words
-    reach = F.ceil(F.count("*").over(shard) / 2) + 1
-    near = cells.select(
-        "*", F.round(F.sum(exact).over(shard)).cast("long").alias("blocks"),
-        F.greatest(F.lit(0).cast("long"), F.floor(exact) - reach).alias("sure"), (F.floor(exact) + reach).alias("most"),
-    ).withColumn("left_over", F.col("blocks") - F.sum("sure").over(shard))
-    seats = near.select("*", F.explode(F.sequence("sure", "most")).alias("seat"))
-    quotient = F.col("target") / (2 * F.col("seat") + 1)
-    ranked = seats.withColumn("rank", F.row_number().over(shard.orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "seat")))
-    won = F.sum((F.col("rank") <= F.col("left_over")).cast("long"))
-    return ranked.groupBy("shard", "source", "sure").agg(won.alias("won")).select("shard", "source", (F.col("sure") + F.col("won")).alias("quota"))
+
+    def rounded(divisor: float) -> Column:
+        return F.floor(F.col("target") / divisor + 0.5)
+
+    total = sources.agg(F.sum("target")).first()[0] or 0.0
+    seats = math.floor(total / block_words + 0.5)
+    low, high, between = block_words / 4, block_words * 4.0 + 2 * total, math.inf  # too many seats, and none
+    given = {high: 0}
+    while seats and between > contested and high > low * (1 + 1e-13):
+        tried = [low * (high / low) ** (k / (TRIALS + 1)) for k in range(1, TRIALS + 1)]
+        given |= zip(tried, sources.agg(*[F.sum(rounded(d)).alias(str(k)) for k, d in enumerate(tried)]).first())
+        low = max([low, *(d for d, n in given.items() if n >= seats)])
+        high = min(d for d, n in given.items() if n < seats)
+        between = given.get(low, math.inf) - given[high]
+    sure = rounded(high) if seats else F.lit(0).cast("long")
+    quotas = sources.select("source", "target", sure.alias("sure"), (rounded(low) if seats else sure).alias("most"))
+    open_seats = seats - (quotas.agg(F.sum("sure")).first()[0] or 0)
+    open_to = quotas.where("most > sure").select("*", F.explode(F.sequence("sure", F.col("most") - 1)).alias("seat"))
+    by_quotient = Window.orderBy((F.col("target") / (2 * F.col("seat") + 1)).desc(), F.col("source").asc_nulls_last(), "seat")
+    won = open_to.withColumn("rank", F.row_number().over(by_quotient)).where(F.col("rank") <= open_seats)
+    won = won.select("source", F.lit(1).cast("long").alias("quota"))
+    return quotas.select("source", F.col("sure").alias("quota")).unionByName(won).groupBy("source").agg(F.sum("quota").alias("quota"))
 
 
 def _overlap(start: Column, end: Column, low: Column, high: Column) -> Column:
@@ -95,27 +118,34 @@ def mix(
     source; ``size`` gives a document's words.  ``taken`` counts the words that
     the mix takes from the document, repeats included.  ``copies`` is the same
     decision for whole documents: how often the mix takes the first word.
-    Empty documents take nothing; a null source is a source.
+    Empty documents take nothing; a null source is a source.  Equal rows may
+    swap what they get, and documents without a doc_id are told apart by text.
     """
+    key = [F.col(f"doc.{c}") for c in ("doc_id", "text") if c in docs.columns]
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    rows = rows.withColumn("source", F.col("doc.source")).withColumn("order", F.xxhash64("doc.doc_id", F.lit(seed)))
-    sources = stored(source_targets(rows, weights, max_repeats), "mix-sources")
-    shards = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("total") / shard_words))
+    rows = rows.withColumn("source", F.col("doc.source")).withColumn("order", F.xxhash64(*key, F.lit(seed)))
+    targets = stored(source_targets(rows, weights, max_repeats), "mix-targets")
+    quotas = block_quotas(targets, block_words)
+    same = F.col("s.source").eqNullSafe(F.col("q.source"))
+    sources = stored(targets.alias("s").join(quotas.alias("q"), same).select("s.*", "quota"), "mix-sources")
+    shards = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("source_size") / shard_words))
 
     def placed(df: DataFrame) -> DataFrame:
         joined = df.alias("r").join(sources.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")))
-        return joined.select("r.*", "source_size", "target", F.pmod(F.shiftright("order", 20), shards).alias("shard"))
+        return joined.select("r.*", "source_size", "target", "quota", F.pmod(F.shiftright("order", 20), shards).alias("shard"))
 
-    cells = placed(rows.select("source", "size", "order")).groupBy("shard", "source", "source_size", "target").agg(F.sum("size").alias("cell_words"))
-    cells = cells.where("cell_words > 0").withColumn("target", F.col("target") * F.col("cell_words") / F.col("source_size"))
-    quotas = block_quotas(cells.select("shard", "source", "target"), block_words)
-    same = F.col("c.source").eqNullSafe(F.col("q.source")) & (F.col("c.shard") == F.col("q.shard"))
-    taken = F.least(F.col("quota") * block_words, F.col("cell_words") * max_repeats)
-    chosen = stored(cells.alias("c").join(quotas.alias("q"), same).select("c.shard", "c.source", "cell_words", taken.alias("cell_taken")), "mix-quotas")
+    cells = placed(rows.select("source", "size", "order").where("size > 0")).groupBy("shard", "source", "source_size", "quota")
+    cells = cells.agg(F.sum("size").alias("cell_words"))
+    so_far = F.sum("cell_words").over(Window.partitionBy("source").orderBy("shard"))
+    share = F.col("quota") / F.col("source_size")
+    carried = F.floor(so_far * share + 0.5) - F.floor((so_far - F.col("cell_words")) * share + 0.5)
+    taken = F.least(carried * block_words, F.col("cell_words") * max_repeats)
+    chosen = stored(cells.select("shard", "source", "cell_words", taken.alias("cell_taken")), "mix-quotas")
 
     same = F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.shard") == F.col("c.shard"))
-    laid = placed(rows).alias("r").join(chosen.alias("c"), same, "left").select("r.*", "cell_words", "cell_taken")
-    in_cell = Window.partitionBy("source", "shard").orderBy("order", "doc.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    all_placed = placed(rows)
+    laid = all_placed.where("size > 0").alias("r").join(chosen.alias("c"), same).select("r.*", "cell_words", "cell_taken")
+    in_cell = Window.partitionBy("source", "shard").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum("size").over(in_cell)
     laid = laid.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
     laid = laid.withColumn("passes", F.floor(F.col("cell_taken") / F.col("cell_words"))).withColumn("rest", F.col("cell_taken") % F.col("cell_words"))
@@ -127,9 +157,11 @@ def mix(
         return _overlap(low, high, F.col("from"), until) + _overlap(low, high, F.lit(0), until - F.col("cell_words"))
 
     words = F.col("passes") * F.col("size") + covered(F.col("start"), F.col("end"))
-    copies = F.when(F.col("size") > 0, F.col("passes") + covered(F.col("start"), F.col("start") + 1))
+    copies = F.col("passes") + covered(F.col("start"), F.col("start") + 1)
+    columns = ["doc", "size", "source_size", "target"]
     zero = F.lit(0).cast("long")
-    return laid.select("doc", "size", "source_size", "target", F.coalesce(words, zero).alias("taken"), F.coalesce(copies, zero).alias("copies"))
+    empty = all_placed.where("size = 0").select(*columns, zero.alias("taken"), zero.alias("copies"))
+    return laid.select(*columns, words.alias("taken"), copies.alias("copies")).unionByName(empty)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logtally.llm.mixing import MAX_REPEATS, block_quotas, mix, mix_documents, source_targets
+from logtally.llm.mixing import MAX_REPEATS, block_quotas, mix, mix_documents, mixed_documents, source_targets
 from logtally.llm.sharding import shard_documents, slot_map
 from logtally.llm.tables import word_count
 from odd_rows import ODD
@@ -36,6 +38,35 @@ def test_quotas_go_to_the_highest_quotients(spark):
     assert found == {s or "": sum(name == (s or "") for _, name in seats) for s, _ in targets}
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.integers(0, 60), st.integers(0, 5000)), min_size=1, max_size=30))
+def test_quotas_by_divisor_equal_seat_by_seat(spark, targets):
+    rows = [(f"s{i:02}", float(t)) for i, t in enumerate(targets)]
+    quotient = {s: (t, 0) for s, t in rows}
+    for _ in range(int(sum(targets) / 10 + 0.5)):
+        best = max(quotient, key=lambda s: (quotient[s][0] / (2 * quotient[s][1] + 1), [-ord(c) for c in s]))
+        quotient[best] = (quotient[best][0], quotient[best][1] + 1)
+    for contested in (0, 10_000):
+        found = block_quotas(spark.createDataFrame(rows, "source string, target double"), block_words=10, contested=contested).collect()
+        assert {r["source"]: r["quota"] for r in found} == {s: n for s, (_, n) in quotient.items()}
+
+
+def test_small_sources_meet_their_target_beside_large_ones(documents_of):
+    rows = [(i, "w " * 400, None, "large") for i in range(900)] + [(1000 + i, "five words are in here", None, "small") for i in range(100)]
+    rows += [(2000 + i, "x", None, f"tiny{i:03}") for i in range(40)] + [(None, f"without id {i}", None, "large") for i in range(50)]
+    for shard_words in (5000, 1_000_000):
+        found = mix(documents_of(rows), word_count(F.col("text")), shard_words=shard_words).groupBy("doc.source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"))
+        for r in found.collect():
+            assert abs(r["taken"] - r["target"]) <= max(16, 0.02 * r["target"]), r
+
+
+def test_mixed_documents_columns(spark, small_dir):
+    found = mixed_documents(spark, small_dir)
+    assert found.dtypes == [("doc_id", "bigint"), ("size", "bigint"), ("source_size", "bigint"), ("target", "double"), ("taken", "bigint")]
+    assert found.where("taken > 3 * size or taken < 0 or taken is null").count() == 0
+    assert found.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+
+
 def test_mix_meets_targets_and_repeats(documents_of):
     rows = [(i, "w " * (50 + i % 70), None, "abc"[i % 3] if i % 7 else None) for i in range(400)] + ODD
     docs = documents_of(rows)
