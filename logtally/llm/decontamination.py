@@ -1,10 +1,12 @@
 """Benchmark decontamination: training documents that hold a test item, edited copies included.
 
-Every run of three words of a test item is a seed.  A document that holds a seed
-is aligned with the item around that place by the Smith-Waterman method, which
-allows changed, added and missing words.  Places that hold too few of the item's
-words to reach the score are passed over first, so common seeds cost little.
-An edited copy without any three words of the item in a row isn't found.
+Runs of three words of a test item are its seeds, except for those that many
+items share: common phrases would lead to items that have nothing to do with
+the text.  An item of nothing but common phrases keeps the rarer half of them.
+Where a document holds seeds of an item in the item's order, it is aligned with
+the item by the Smith-Waterman method, which allows changed, added and missing
+words.  Places with too few of the item's words to reach the score are passed
+over first.
 
 The test items go to every task in blocks of bounded size, so documents are
 never shuffled, and a benchmark of any size fits.
@@ -12,7 +14,6 @@ never shuffled, and a benchmark of any size fits.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import documents, text_slices, utf8_bytes
+from logtally.llm.tables import documents, stored, text_slices, utf8_bytes
 
 SEED_WORDS = 3
+#: A run of words that more items share is no seed, unless an item has too few others.
+SHARED_BY = 16
+#: Words from which an item takes two seeds to be looked for.
+TWO_SEEDS_FROM = 12
 #: Shorter test items are not searched for.
 MIN_ITEM_WORDS = 4
 #: Share of an item's best possible alignment score from which a document counts as contaminated.
@@ -65,13 +70,27 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that start at ``first`` and hold ``count`` numbers each."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 @dataclass
 class Seeds:
-    """The words of each test item, and where the n-gram hashes (sorted) lie in the items."""
+    """Test items and where their seeds lie, all in flat arrays.
+
+    Item k has the words from first[k] to first[k + 1].  Seed s, by order of its
+    hash, lies at the places from start[s] to start[s + 1], each an item and the
+    number of the seed's first word in it.
+    """
 
-    items: list[tuple[int, np.ndarray]]
+    ids: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
     hashes: np.ndarray
-    places: list[list[tuple[int, int]]]
+    start: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``grams`` that hold a seed, and which one."""
@@ -85,14 +104,26 @@ class Seeds:
         return likely[real], seed[real]
 
 
-def all_seeds(items: list[tuple[int, np.ndarray]]) -> Seeds:
-    """A seed at every position of each item."""
-    places = defaultdict(list)
-    for k, (_, words) in enumerate(items):
-        for at, gram in enumerate(ngram_hashes(words, SEED_WORDS).tolist()):
-            places[gram].append((k, at))
-    hashes = sorted(places)
-    return Seeds(items, np.array(hashes, np.uint64), [places[h] for h in hashes])
+def rare_seeds(ids: list[int], texts: pa.Array, shared_by: int = SHARED_BY) -> Seeds:
+    """The seeds of all items with at least ``MIN_ITEM_WORDS`` words."""
+    words, first = word_hashes(texts)
+    long = np.diff(first) >= MIN_ITEM_WORDS
+    words = words[np.repeat(long, np.diff(first))]
+    sizes = np.diff(first)[long]
+    first = np.append(0, np.cumsum(sizes))
+    runs = sizes - SEED_WORDS + 1
+    item, at = np.repeat(np.arange(len(sizes)), runs), _ranges(first[:-1], runs)
+    gram = ngram_hashes(words, SEED_WORDS)[at] if len(at) else np.zeros(0, np.uint64)
+    _, which, often = np.unique(gram, return_inverse=True, return_counts=True)
+    often = often[which]
+    by_rarity = np.lexsort((often, item))
+    rank = np.empty(len(item), np.int64)
+    rank[by_rarity] = np.arange(len(item)) - np.repeat(np.cumsum(runs) - runs, runs)
+    kept = (often <= shared_by) | (rank < (runs[item] + 1) // 2)
+    order = np.flatnonzero(kept)[np.argsort(gram[kept], kind="stable")]
+    hashes, start = np.unique(gram[order], return_index=True)
+    offset = (at - first[item])[order]
+    return Seeds(np.asarray(ids, np.int64)[long], words, first, hashes, np.append(start, len(order)), item[order].astype(np.int32), offset.astype(np.int32))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -109,41 +140,62 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _matches(words: np.ndarray, hits: list[tuple[int, int]], seeds: Seeds, min_score: float) -> list[dict]:
-    """The test items that a document holds, from its seed hits (position, seed)."""
-    by_item = defaultdict(list)
-    for at, seed in hits:
-        for k, offset in seeds.places[seed]:
-            by_item[k].append((at - offset))
-    found = []
-    for k, starts in sorted(by_item.items()):
-        item_id, item = seeds.items[k]
-        best, end, size, starts = 0, 0, len(item), sorted(set(starts))
-        groups = np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1)
-        for group in groups:  # each a place of its own in the document
-            low, high = max(0, int(group[0]) - size), int(group[-1]) + 2 * size
-            if np.isin(item, words[low:high]).sum() < min_score * size:
-                continue
-            score, at = align(item, words[low:high])
-            if score > best:
-                best, end = score, low + at
-        if best >= min_score * MATCH * size:
-            found.append({"item_id": item_id, "score": best / (MATCH * size), "end_word": end})
+def _candidates(doc: np.ndarray, at: np.ndarray, seed: np.ndarray, seeds: Seeds) -> np.ndarray:
+    """Rows (doc, item, first start, last start): places where a document may hold an item, from its seeds (doc, at, seed).
+
+    A start is where the item would begin if the seed is a copy.  Starts within
+    an item's length of each other make one place.  It takes two seeds, as a copy
+    with only one has hardly half of a longer item's score.
+    """
+    count = seeds.start[seed + 1] - seeds.start[seed]
+    place = _ranges(seeds.start[seed], count)
+    item = seeds.item[place].astype(np.int64)
+    doc, at = np.repeat(doc, count), np.repeat(at, count)
+    start = at - seeds.offset[place]
+    order = np.lexsort((start, item, doc))
+    doc, item, start, at = doc[order], item[order], start[order], at[order]
+    size = np.diff(seeds.first)[item]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > size[1:])) if len(doc) else np.zeros(0, bool)
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(doc)) - 1 if len(begin) else begin
+    spread = np.maximum.reduceat(at, begin) > np.minimum.reduceat(at, begin) if len(begin) else np.zeros(0, bool)
+    wanted = spread | (size[begin] < TWO_SEEDS_FROM)
+    return np.column_stack([doc[begin], item[begin], start[begin], start[end]])[wanted]
+
+
+def search_items(texts: pa.Array, seeds: Seeds, min_score: float = MIN_SCORE) -> list[list[dict]]:
+    """For each text the test items it holds: item_id, score and end_word, the best place of each."""
+    words, first = word_hashes(texts)
+    at, seed = seeds.find(ngram_hashes(words, SEED_WORDS))
+    doc = np.searchsorted(first, at, side="right") - 1
+    whole = at + SEED_WORDS <= first[doc + 1]
+    doc, at, seed = doc[whole], at[whole], seed[whole]
+    best: dict[tuple[int, int], tuple[int, int]] = {}
+    for d, k, low, high in _candidates(doc, at - first[doc], seed, seeds).tolist():
+        item = seeds.words[seeds.first[k] : seeds.first[k + 1]]
+        low = max(0, low - len(item))
+        passage = words[first[d] + low : min(first[d] + high + 2 * len(item), first[d + 1])]
+        if np.isin(item, passage).sum() < min_score * len(item):
+            continue
+        score, end = align(item, passage)
+        if score >= min_score * MATCH * len(item) and score > best.get((d, k), (0, 0))[0]:
+            best[d, k] = score, low + end
+    found = [[] for _ in range(len(texts))]
+    for (d, k), (score, end) in sorted(best.items()):
+        size = int(seeds.first[k + 1] - seeds.first[k])
+        found[d].append({"item_id": int(seeds.ids[k]), "score": score / (MATCH * size), "end_word": end})
     return found
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The test items that are long enough, in blocks of about ``block_bytes`` of text."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Seeds]:
+    """The seeds of the test items, in blocks of about ``block_bytes`` of text."""
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     for block in range(blocks):
         taken = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().orderBy("item_id", "text").collect()
-        texts = pa.array([r["text"] for r in taken], pa.string())
-        if len(texts):
-            words, first = word_hashes(texts)
-            items = [(r["item_id"], words[a:b]) for r, a, b in zip(taken, first, first[1:])]
-            yield [item for item in items if len(item[1]) >= MIN_ITEM_WORDS]
+        if taken:
+            yield rare_seeds([r["item_id"] for r in taken], pa.array([r["text"] for r in taken], pa.string()))
 
 
 def contaminations(text: Column, seeds: Seeds, min_score: float = MIN_SCORE) -> Column:
@@ -151,17 +203,7 @@ def contaminations(text: Column, seeds: Seeds, min_score: float = MIN_SCORE) ->
 
     @F.arrow_udf("array<struct<item_id: long, score: double, end_word: long>>")
     def search(texts: pa.Array) -> pa.Array:
-        found = [[] for _ in range(len(texts))]
-        for start, stop in text_slices(texts):
-            words, first = word_hashes(texts.slice(start, stop - start))
-            at, seed = seeds.find(ngram_hashes(words, SEED_WORDS))
-            doc = np.searchsorted(first, at, side="right") - 1
-            whole = at + SEED_WORDS <= first[doc + 1]
-            hits = defaultdict(list)
-            for d, a, s in zip(doc[whole].tolist(), at[whole].tolist(), seed[whole].tolist()):
-                hits[d].append((a - int(first[d]), s))
-            for d, own in hits.items():
-                found[start + d] = _matches(words[first[d] : first[d + 1]], own, seeds, min_score)
+        found = [hits for start, stop in text_slices(texts) for hits in search_items(texts.slice(start, stop - start), seeds, min_score)]
         return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int64())])))
 
     return search(text)
@@ -171,10 +213,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
     """Rows (doc_id, item_id, score, end_word): which documents hold which test items, and up to which word.
 
     Items under four words are not searched for; null texts hold nothing.
+    Repeated rows give repeated results.
     """
     result = None
-    for items in _blocks(benchmark, block_bytes):
-        found = docs.select("doc_id", F.explode(contaminations(F.col("text"), all_seeds(items), min_score)).alias("hit")).select("doc_id", "hit.*")
+    for seeds in _blocks(benchmark, block_bytes):
+        found = docs.select("doc_id", F.explode(contaminations(F.col("text"), seeds, min_score)).alias("hit")).select("doc_id", "hit.*")
+        found = stored(found, "contaminations")
         result = found if result is None else result.unionByName(found)
     if result is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, end_word long")
@@ -187,7 +231,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item, unchanged."""
-    for items in _blocks(benchmark, BLOCK_BYTES):
-        docs = docs.where(F.size(contaminations(F.col("text"), all_seeds(items))) == 0)
-    return docs
+    """The documents that hold no test item, unchanged, repeated rows included."""
+    clean = None
+    for seeds in _blocks(benchmark, BLOCK_BYTES):
+        docs = docs if clean is None else stored(clean, "clean-documents")  # one block in memory at a time
+        clean = docs.where(F.size(contaminations(F.col("text"), seeds)) == 0)
+    return docs if clean is None else clean

@@ -1,6 +1,12 @@
 import random
+import time
 
-from logtally.llm.decontamination import contaminated, drop_contaminated
+import numpy as np
+import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
+
+from logtally.llm.decontamination import align, contaminated, drop_contaminated, rare_seeds, search_items
 from odd_rows import ODD
 
 WORDS = [a + b for a in "ba ke li mo nu ra se ti vo zu".split() for b in "lan mer nit pos ruk sta tev".split()]
@@ -49,3 +55,42 @@ def test_copies_with_many_changed_words_are_found(spark, documents_of):
         rows.append((i, prose(draw, 60) + " " + " ".join(edited) + " " + prose(draw, 60), None, None))
     found = contaminated(documents_of(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i, _ in items}
+
+
+words = st.lists(st.integers(0, 4), min_size=1, max_size=12)
+
+
+@given(words, words)
+def test_alignment_equals_the_table_cell_by_cell(item, passage):
+    score = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+    for i, a in enumerate(item, 1):
+        for j, b in enumerate(passage, 1):
+            score[i][j] = max(0, score[i - 1][j - 1] + (2 if a == b else -1), score[i - 1][j] - 1, score[i][j - 1] - 1)
+    best, end = align(np.array(item, np.uint64), np.array(passage, np.uint64))
+    assert best == max(map(max, score))
+    assert not best or any(row[end] == best for row in score)
+
+
+def natural(draw, n):
+    """Made-up words as common as those of a language: the k-th one has a share of about 1/k."""
+    return " ".join(f"w{int(30_000 ** draw.random())}" for _ in range(n))
+
+
+def test_a_large_benchmark_costs_little_per_document():
+    draw = random.Random(6)
+    items = [natural(draw, 48) for _ in range(20_000)]
+    seeds = rare_seeds(range(len(items)), pa.array(items))
+    docs = [natural(draw, 1000) for _ in range(40)]
+    for i in range(0, 40, 4):  # every fourth document holds an item with one word in four changed
+        docs[i] += " " + " ".join(f"new{k}" if k % 4 == i // 4 % 4 else word for k, word in enumerate(items[i].split()))
+    start = time.process_time()
+    found = search_items(pa.array(docs), seeds)
+    assert (time.process_time() - start) / len(docs) < 0.05
+    assert [[h["item_id"] for h in hits] for hits in found] == [[i] if i % 4 == 0 else [] for i in range(40)]
+
+
+def test_odd_items_and_texts():
+    texts = pa.array(["a b c d", None, "", "x a b c d x " * 50_000, "a b c"])
+    seeds = rare_seeds([7, 8, 9, 9], pa.array(["A b, c d", "too short", "", "a b c d"]))
+    assert [sorted(h["item_id"] for h in hits) for hits in search_items(texts, seeds)] == [[7, 9], [], [], [7, 9], [7, 9]]
+    assert search_items(texts, rare_seeds([], pa.array([], pa.string()))) == [[]] * 5
