@@ -1,9 +1,11 @@
+import zlib
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logtally.llm.mixing import MAX_REPEATS, block_quotas, mix, mix_documents, mixed_documents, source_targets
-from logtally.llm.sharding import shard_documents, slot_map
+from logtally.llm.sharding import shard_documents, sharded_documents, slot_map
 from logtally.llm.tables import word_count
 from odd_rows import ODD
 
@@ -103,3 +105,26 @@ def test_every_document_gets_one_shard(documents_of):
     assert found.columns == [*docs.columns, "shard"]
     assert found.count() == docs.count() and found.select("shard").distinct().count() == 4
     assert shard_documents(documents_of([]), 4).count() == 0
+
+
+def test_a_kept_map_moves_only_what_balance_needs(documents_of, scratch_dir):
+    docs = documents_of([(i, "x" * (i % 50), None, None) for i in range(5000)])
+    more = docs.unionByName(documents_of([(5000 + i, "x" * (i % 50), None, None) for i in range(500)]))
+
+    def run(docs, shards=8):
+        return {r["doc_id"]: r["shard"] for r in shard_documents(docs, shards, f"{scratch_dir}/map").collect()}
+
+    first, again, grown, wider = run(docs), run(docs), run(more), run(more, 9)
+    assert again == first
+    assert sum(grown[i] != first[i] for i in first) < 0.03 * len(first)
+    assert all(wider[i] in (grown[i], 8) for i in grown) or sum(wider[i] != grown[i] for i in grown) < 0.15 * len(grown)
+
+
+def test_sharded_documents_columns(spark, small_dir):
+    found = [r.asDict() for r in sharded_documents(spark, small_dir).collect()]
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+    assert {(r["law"], r["grown_shard"]) for r in found} == {("bytes", None)}
+    for shard in range(16):
+        own = [r for r in found if r["shard"] == shard]
+        assert sorted(r["slot"] for r in own) == list(range(len(own)))
