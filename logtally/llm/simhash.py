@@ -181,7 +181,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
         return docs["doc_id"].eqNullSafe(keys["kept_id"]) & (F.xxhash64(docs["text"]) == keys["kept_content"])
 
     single = kept.where("rows = 1")
+    left = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("kept_content"))
+    dropped = rows.join(single, left, "left_anti").select(F.col("doc_id").alias("kept_id"), F.col("content").alias("kept_content"))
+    dropped = stored(dropped, "dropped-documents")  # shorter than the list of those that stay
     doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
     one_each = docs.join(repeated, same(repeated)).select(doc, repeated["kept_id"], repeated["kept_content"])
     one_each = one_each.groupBy("kept_id", "kept_content").agg(F.first("doc").alias("doc")).select("doc.*")
-    return docs.join(single, same(single), "left_semi").select(*docs.columns).unionByName(one_each)
+    return docs.join(dropped, same(dropped), "left_anti").select(*docs.columns).unionByName(one_each)
