@@ -34,6 +34,8 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 16
 #: Expected words in a shard of a source.
 SHARD_WORDS = 500_000
+#: Documents without words take part in no shard; they are only spread over this many places.
+EMPTY_SHARDS = 1 << 20
 #: Divisors tried at once in the search for the right one.
 TRIALS = 64
 #: Seats that are few enough to compare one by one.
@@ -132,7 +134,9 @@ def mix(
 
     def placed(df: DataFrame) -> DataFrame:
         joined = df.alias("r").join(sources.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")))
-        return joined.select("r.*", "source_size", "target", "quota", F.pmod(F.shiftright("order", 20), shards).alias("shard"))
+        spread = F.shiftright("order", 20)
+        shard = F.when(F.col("size") > 0, F.pmod(spread, shards)).otherwise(-1 - F.pmod(spread, F.lit(EMPTY_SHARDS)))
+        return joined.select("r.*", "source_size", "target", "quota", shard.alias("shard"))
 
     cells = placed(rows.select("source", "size", "order").where("size > 0")).groupBy("shard", "source", "source_size", "quota")
     cells = cells.agg(F.sum("size").alias("cell_words"))
@@ -143,8 +147,7 @@ def mix(
     chosen = stored(cells.select("shard", "source", "cell_words", taken.alias("cell_taken")), "mix-quotas")
 
     same = F.col("r.source").eqNullSafe(F.col("c.source")) & (F.col("r.shard") == F.col("c.shard"))
-    all_placed = placed(rows)
-    laid = all_placed.where("size > 0").alias("r").join(chosen.alias("c"), same).select("r.*", "cell_words", "cell_taken")
+    laid = placed(rows).alias("r").join(chosen.alias("c"), same, "left").select("r.*", "cell_words", "cell_taken")
     in_cell = Window.partitionBy("source", "shard").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum("size").over(in_cell)
     laid = laid.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
@@ -158,10 +161,8 @@ def mix(
 
     words = F.col("passes") * F.col("size") + covered(F.col("start"), F.col("end"))
     copies = F.col("passes") + covered(F.col("start"), F.col("start") + 1)
-    columns = ["doc", "size", "source_size", "target"]
-    zero = F.lit(0).cast("long")
-    empty = all_placed.where("size = 0").select(*columns, zero.alias("taken"), zero.alias("copies"))
-    return laid.select(*columns, words.alias("taken"), copies.alias("copies")).unionByName(empty)
+    zero = F.lit(0).cast("long")  # for documents without words, which are in no shard's plan
+    return laid.select("doc", "size", "source_size", "target", F.coalesce(words, zero).alias("taken"), F.coalesce(copies, zero).alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
