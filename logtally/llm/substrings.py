@@ -10,7 +10,7 @@ in the corpus.  Nothing is compared pairwise and no text is cut at fixed places:
    in.  Every string of a later occurrence is a repeat.
 3. Different phrases with one trigger may still share strings, where a repeated
    passage begins or ends.  Only the bytes of these phrases are brought together
-   by trigger and compared string by string.
+   by trigger.  Their suffixes are sorted, and equal strings stand side by side.
 
 Phrases whose trigger occurs once in the corpus, nearly all of fresh text, drop
 out after one count.
@@ -30,8 +30,9 @@ from logtally.llm.tables import documents, stored, text_slices, utf8_bytes
 LENGTH = 100
 #: Bytes under the rolling hash; every string holds LENGTH - TRIGGER + 1 such windows.
 TRIGGER = 32
-#: Distinct phrases of one trigger that a task compares in memory, about 150 bytes each.  More are compared as single rows.
-CROWD = 1 << 15
+#: Bytes of one trigger's distinct phrases whose suffixes a task sorts in memory, with about 60 bytes for each.
+#: More are compared as single rows.
+CROWD = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = np.random.default_rng(11).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -154,8 +155,32 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def suffix_ranks(data: np.ndarray, size: int) -> np.ndarray:
+    """The place of each string of ``size`` bytes among all in ``data``, in byte order; equal strings share one.
+
+    Ranks of short strings are joined into ranks of strings twice as long, as
+    when a suffix array is built by doubling.
+    """
+    ranks, width = data.astype(np.int64), 1
+    while width < size:
+        step = min(width, size - width)
+        pairs = ranks[: len(ranks) - step] * (int(ranks.max()) + 1) + ranks[step:]
+        ranks = np.unique(pairs, return_inverse=True)[1]
+        width += step
+    return ranks
+
+
 def _repeats_by_trigger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of repeated strings, from phrases (doc_id, start, strings, trigger, body) sorted by trigger, then place."""
+
+    def in_parts(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        trigger = rows["trigger"].to_numpy()
+        begins = np.flatnonzero(np.append(True, trigger[1:] != trigger[:-1]))
+        part = np.cumsum(rows["strings"].to_numpy().astype(np.int64) + LENGTH - 1)[np.append(begins[1:], len(trigger)) - 1] // CROWD
+        cuts = [0, *begins[np.flatnonzero(np.diff(part)) + 1], len(trigger)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield _repeated_ranges(rows.slice(a, b - a))
+
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -163,10 +188,10 @@ def _repeats_by_trigger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         trigger = held["trigger"].to_numpy()
         done = int(np.searchsorted(trigger, trigger[-1])) if len(trigger) else 0
         if done:
-            yield _repeated_ranges(held.slice(0, done))
+            yield from in_parts(held.slice(0, done))
             held = held.slice(done)
     if held is not None and len(held):
-        yield _repeated_ranges(held)
+        yield from in_parts(held)
 
 
 def _repeated_ranges(rows: pa.Table) -> pa.RecordBatch:
@@ -175,9 +200,8 @@ def _repeated_ranges(rows: pa.Table) -> pa.RecordBatch:
     data, bounds = utf8_bytes(rows["body"].combine_chunks())
     strings = rows["strings"].to_numpy().astype(np.int64)
     owner, at = np.repeat(np.arange(len(rows)), strings), _spread(bounds[:-1], strings)
-    string = RollingHash(data).of(at, at + LENGTH) * np.uint64(_BASE) ^ rows["trigger"].to_numpy().view(np.uint64)[owner]
-    repeated = np.ones(len(at), bool)
-    repeated[np.unique(string, return_index=True)[1]] = False
+    repeated = np.ones(len(at), bool)  # strings of different triggers are never equal
+    repeated[np.unique(suffix_ranks(data, LENGTH)[at], return_index=True)[1]] = False
     border = np.append(True, owner[1:] != owner[:-1])
     first = np.flatnonzero(repeated & (border | ~np.append(False, repeated[:-1])))
     last = np.flatnonzero(repeated & (np.append(border[1:], True) | ~np.append(repeated[1:], False)))
@@ -206,11 +230,13 @@ def repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     parsed = stored(parsed.join(common, "trigger", "left").where("common or loops").drop("common"), "phrases")
 
     entries = parsed.where("not again").groupBy("trigger", "phrase").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("n"), F.max("loops").alias("loops")
+        F.min("doc_id").alias("first"), F.count("*").alias("n"), F.max("loops").alias("loops"), F.max("strings").alias("strings")
     )
     entries = stored(entries, "phrase-dictionary")
-    several = entries.groupBy("trigger").agg(F.count("*").alias("phrases"), F.max("loops").alias("loops")).where("phrases > 1 or loops")
-    several = several.select("trigger", (F.col("phrases") > crowd).alias("crowded"))
+    several = entries.groupBy("trigger").agg(
+        F.count("*").alias("phrases"), F.max("loops").alias("loops"), F.sum(F.col("strings").cast("long") + LENGTH - 1).alias("bytes")
+    )
+    several = several.where("phrases > 1 or loops").select("trigger", (F.col("bytes") > crowd).alias("crowded"))
     entries = entries.select("trigger", "phrase", "first", "n").join(several, "trigger", "left").where("n > 1 or crowded is not null")
     known = stored(
         parsed.where("not again").join(entries, ["trigger", "phrase"]).where("doc_id > first or crowded is not null")

@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
+
 from logtally.llm.lines import drop_boilerplate
 from logtally.llm.sentences import drop_repeated_passages
-from logtally.llm.substrings import LENGTH, drop_repeated_strings
+from logtally.llm.substrings import LENGTH, drop_repeated_strings, suffix_ranks
 from odd_rows import ODD
 
 
@@ -37,6 +41,14 @@ def test_repeated_strings_go_exactly(documents_of):
         assert found == without_repeats(rows)
 
 
+@given(st.text("ab", min_size=1, max_size=60), st.integers(1, 20))
+def test_suffixes_are_ranked_in_byte_order(text, size):
+    size = min(size, len(text))
+    strings = [text[i : i + size] for i in range(len(text) - size + 1)]
+    ranks = suffix_ranks(np.frombuffer(text.encode(), np.uint8), size).tolist()
+    assert all((a < b) == (s < t) and (a == b) == (s == t) for a, s in zip(ranks, strings) for b, t in zip(ranks, strings))
+
+
 def test_no_documents(documents_of):
     for drop in (drop_repeated_strings, drop_repeated_passages, drop_boilerplate):
         assert drop(documents_of([])).count() == 0
