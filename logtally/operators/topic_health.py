@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.timefmt import utc_second
 from logtally.operators.joins import bounded_broadcast
+from logtally.session import stored_copy
 
 #: Offsets per block when offset order matters; a block is sorted by one task.
 OFFSET_BLOCK = 1 << 20
@@ -98,33 +99,33 @@ def offset_gaps(messages: DataFrame, block: int = BITMAP_OFFSETS) -> DataFrame:
     return within.unionByName(across).withColumn("missing", F.col("gap_until") - F.col("gap_from"))
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """The (partition, offset) at which each distinct payload of a partition was first sent.
+def _payloads(messages: DataFrame) -> DataFrame:
+    """Non-null payloads by length and SHA-256 digest.
 
-    Only digests are shuffled, as in :func:`duplicate_payloads`.
+    Only 40 bytes per message are shuffled however large the payloads are;
+    equal payloads always share a digest.
     """
-    keyed = messages.where(F.col("value").isNotNull()).select(
-        "partition", "offset", F.length("value").alias("size"), F.unhex(F.sha2("value", 256)).alias("digest")
+    return messages.where(F.col("value").isNotNull()).select(
+        "partition", "offset", "timestamp", F.length("value").alias("size"), F.unhex(F.sha2("value", 256)).alias("digest")
     )
-    first = keyed.groupBy("partition", "size", "digest").agg(F.min("offset").alias("offset"))
-    return first.select("partition", "offset").distinct()
 
 
-def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Payloads sent at two or more offsets of one partition (producer retries).
+def repeated_deliveries(messages: DataFrame) -> DataFrame:
+    """The (partition, offset) of every message whose payload an earlier offset of its partition carried.
 
-    Payloads are grouped by length and SHA-256 digest instead of by the bytes
-    themselves, so only 40 bytes per message are shuffled however large the
-    payloads are; equal payloads always share a digest.
+    Payloads sent more than once are few: they are stored, and once their
+    number is checked, found again among all messages without a shuffle.
     """
-    keyed = messages.where(F.col("value").isNotNull()).select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.length("value").alias("size"),
-        F.unhex(F.sha2("value", 256)).alias("digest"),
-    )
-    groups = keyed.groupBy("partition", "size", "digest").agg(
+    keyed, payload = _payloads(messages).drop("timestamp"), ["partition", "size", "digest"]
+    groups = keyed.groupBy(*payload).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    repeated = stored_copy(groups.where(F.col("first") < F.col("last")).drop("last"), "repeated-payloads")
+    later = keyed.join(bounded_broadcast(repeated), payload).where(F.col("offset") > F.col("first"))
+    return later.select("partition", "offset")
+
+
+def duplicate_payloads(messages: DataFrame) -> DataFrame:
+    """Payloads sent at two or more offsets of one partition (producer retries)."""
+    groups = _payloads(messages).groupBy("partition", "size", "digest").agg(
         F.min("offset").alias("first_offset"),
         F.count(F.lit(1)).alias("copies"),
         F.max("offset").alias("last_offset"),

@@ -9,10 +9,11 @@ from logtally.functions.timefmt import utc_day_text
 from logtally.operators import counters, topic_health, windows
 from logtally.plans import inputs
 from logtally.plans.events import ENRICHED_EVENTS_SQL as _EV
-from logtally.session import new_work_dir
-from logtally.sources.tables import PRIOR_COUNTERS, read_table
+from logtally.session import new_work_dir, stored_copy
+from logtally.sources.registry import registered_headers
+from logtally.sources.tables import PRIOR_COUNTERS, SCHEMA_REGISTRY, read_table
 from logtally.sources.topic import decode_messages, decoded_events
-from logtally.streaming.stores import RunStore
+from logtally.streaming.stores import COUNT_SCHEMA, RunStore
 
 
 #: The jobs of this module, each taking (spark, data_dir).
@@ -25,6 +26,7 @@ JOBS = (
     "batch_log_counters",
     "merge_counters_into_store",
     "daily_counter_runs",
+    "correct_framed_counters",
     "windowed_counts",
     "tumbling_window_counts",
 )
@@ -122,6 +124,58 @@ def daily_counter_runs(spark: SparkSession, data_dir: str, store_root: str | Non
     )
 
 
+def framed_corrections(messages: DataFrame, headers: list[bytes], schema_json: str, ip_lookup: DataFrame, metrics) -> DataFrame:
+    """What events sent behind one of the registry's ``headers`` do to the counters, and what they should do.
+
+    Decoded with its header, such a message is lost or misread.  Per metric
+    and key: how many were ``misread`` there, how many real events were
+    ``recovered`` there, and the ``correction``.
+    """
+    framed = stored_copy(messages.where(F.substring("value", 1, len(headers[0])).isin(*headers)), "framed-messages")
+    fields = counters.fields_for(metrics)
+    bare = framed.withColumn("value", F.expr(f"substring(value, {len(headers[0]) + 1})"))
+    real = decoded_events(decode_messages(bare, schema_json, fields=fields))
+    misread = decoded_events(decode_messages(framed, schema_json, fields=fields))
+    misread = misread.join(real.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    both = real.withColumn("recovered", F.lit(True)).unionByName(misread.withColumn("recovered", F.lit(False)))
+    enriched = counters.enrich_for_counters(both, ip_lookup, metrics, lookup_checked=True)
+    found = counters.metric_keys(enriched, metrics, extra=("recovered",)).groupBy("metric", "key").agg(
+        F.count_if(~F.col("recovered")).alias("misread"), F.count_if("recovered").alias("recovered")
+    )
+    return found.withColumn("correction", F.col("recovered") - F.col("misread"))
+
+
+def correct_framed_counters(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Recover events sent with the registry's header and correct the stored totals by them, once.
+
+    ``store_root`` is a store of :func:`merge_counters_into_store`; without
+    one, the topic is counted first.  A run looks at messages that are counted
+    but not yet corrected, and stores its corrections with the new totals, so
+    another run adds nothing.  Returns the corrections of all runs.
+    """
+    store = RunStore(spark, store_root or new_work_dir(spark, "corrected-counters"))
+    messages, metrics = inputs.messages(spark, data_dir), counters.FIVE_METRICS
+    schema, ip_lookup = inputs.event_schema(spark, data_dir), inputs.ip_lookup(spark, data_dir)
+    if store.latest() is None:
+        count_run(store, store.next_number(), messages, topic_health.partition_positions(messages),
+                  spark.createDataFrame([], COUNT_SCHEMA), schema, ip_lookup, metrics)
+    counted, corrected = store.latest(), store.latest("corrections")
+    if counted != corrected:
+        start = None if corrected is None else store.read("positions", corrected)
+        until = store.read("positions", counted)
+        headers = registered_headers(read_table(spark, data_dir, SCHEMA_REGISTRY))
+        run = store.next_number()
+        new = framed_corrections(topic_health.unread_messages(messages, start, until), headers, schema, ip_lookup, metrics)
+        store.write("corrections", new, run)
+        new = store.read("corrections", run).withColumnRenamed("correction", "count")
+        totals = counters.add_counts(store.read("totals", counted), new)
+        # A key that only misread events had brought up is gone.
+        store.write("totals", totals.where((F.col("count") != 0) | (F.col("added") == 0)), run)
+        store.write("positions", until, run)
+    runs = store.read_all("corrections", "metric string, key string, misread bigint, recovered bigint, correction bigint")
+    return runs.groupBy("metric", "key").agg(*[F.sum(c).alias(c) for c in ("misread", "recovered", "correction")])
+
+
 def windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters over 30 s event-time windows sliding by 5 s."""
     events = inputs.events(spark, data_dir, fields=counters.fields_for(counters.FIVE_METRICS))
@@ -187,6 +241,28 @@ SELECT a.day, a.metric, a.key, a.added,
 FROM added a LEFT JOIN stored s ON s.metric = a.metric AND s.key = a.key
 """
 
+# Framed messages without their header; joined to it below, they are the recovered and the misread events.
+_FRAMED = """(
+SELECT m.* REPLACE (unhex(substr(hex(value), 11)) AS value) FROM log_messages m
+WHERE substr(hex(value), 1, 10) IN (SELECT printf('00%08X', schema_id) FROM schema_registry WHERE subject = 'access_logs-value'))"""
+_RECOVERED = _EV.replace("FROM log_messages", f"FROM {_FRAMED}")
+
+CORRECT_FRAMED_COUNTERS_SQL = f"""
+WITH recovered AS MATERIALIZED (SELECT * FROM {_RECOVERED}),
+events AS MATERIALIZED (
+  SELECT *, 0 AS misread, 1 AS recovered FROM recovered
+  UNION ALL SELECT e.*, 1, 0 FROM {_EV} e SEMI JOIN recovered r ON r."partition" = e."partition" AND r."offset" = e."offset"
+)
+SELECT metric, key, sum(misread)::BIGINT AS misread, sum(recovered)::BIGINT AS recovered, (sum(recovered) - sum(misread))::BIGINT AS correction
+FROM (
+  SELECT 'page_views' AS metric, page AS key, misread, recovered FROM events
+  UNION ALL SELECT 'status_counter', CAST(status AS VARCHAR), misread, recovered FROM events
+  UNION ALL SELECT 'referrer_counter', referrer, misread, recovered FROM events
+  UNION ALL SELECT 'visits_by_country', country, misread, recovered FROM events
+  UNION ALL SELECT 'log_volume_by_minute', minute, misread, recovered FROM events
+) WHERE key IS NOT NULL GROUP BY metric, key
+"""
+
 
 def _windows_sql(slide_seconds: int) -> str:
     starts = "range(6)" if slide_seconds == 5 else "range(1)"

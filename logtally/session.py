@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for.  UTC keeps minute and day keys stable,
 #: AQE coalesces small shuffle partitions and splits skewed join partitions.
@@ -50,3 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under :func:`checkpoint_root` for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new work folder and read back.
+
+    Several later steps can then read it without computing it again, and a
+    lost executor costs only its running tasks.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -49,3 +49,12 @@ def fetch_latest_schema(registry: DataFrame, topic: str = "access_logs") -> str:
     if not rows:
         raise SchemaNotFound(f"no schema registered under subject {value_subject(topic)!r}")
     return rows[0]["schema"]
+
+
+def registered_headers(registry: DataFrame, topic: str = "access_logs") -> list[bytes]:
+    """The five bytes that registry-aware producers put before a payload, one for each schema of ``topic``.
+
+    They are a zero byte and the schema's id in four bytes, highest first.
+    """
+    ids = registry.where(F.col("subject") == F.lit(value_subject(topic))).select("schema_id").distinct().collect()
+    return sorted(b"\0" + row["schema_id"].to_bytes(4, "big") for row in ids)

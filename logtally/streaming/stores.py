@@ -175,9 +175,14 @@ class RunStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def latest(self) -> str | None:
-        """The name of the latest finished run."""
-        return next(_finished(self.spark, f"{self.root}/{self.LAST}", "run="), None)
+    def _runs(self, kind: str) -> Iterator[str]:
+        """Names of the finished runs that wrote a table ``kind``, newest first."""
+        runs = _finished(self.spark, f"{self.root}/{self.LAST}", "run=")
+        return (run for run in runs if kind == self.LAST or _exists(self.spark, f"{self.root}/{kind}/run={run}"))
+
+    def latest(self, kind: str = LAST) -> str | None:
+        """The name of the latest finished run, or of the latest that wrote a table ``kind``."""
+        return next(self._runs(kind), None)
 
     def next_number(self) -> str:
         """The name of the next run of a job that numbers its runs."""
@@ -190,8 +195,8 @@ class RunStore:
         return self.spark.read.parquet(f"{self.root}/{kind}/run={run}")
 
     def read_all(self, kind: str, schema: str) -> DataFrame:
-        """The tables of all finished runs, with the name of the run as ``run``."""
-        runs = list(_finished(self.spark, f"{self.root}/{self.LAST}", "run="))
+        """The tables ``kind`` of all finished runs, with the name of the run as ``run``."""
+        runs = list(self._runs(kind))
         if not runs:
             return self.spark.createDataFrame([], f"{schema}, run string")
         reader = self.spark.read.schema(f"{schema}, run string").option("basePath", f"{self.root}/{kind}")

@@ -9,7 +9,7 @@ from logtally.plans.catalog import jobs
 def test_catalog_lists_every_job():
     names = set(jobs())
     assert {"batch_log_counters", "decode_log_messages", "stream_log_counters", "parse_access_lines"} <= names
-    assert len(names) == 63
+    assert len(names) == 68
 
 
 def test_runner_writes_the_result(spark, small_dir, scratch_dir):
