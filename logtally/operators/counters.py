@@ -10,7 +10,7 @@ only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.errors import check_mode, fail_if
@@ -153,8 +153,8 @@ def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy("metric", "key").agg(F.sum("count").alias("count"), F.sum("added").alias("added"))
 
 
-def event_rejects(enriched: DataFrame, metrics) -> DataFrame | None:
-    """Events that miss a key, once per missing key, in one pass over the batch.
+def missing_keys(metrics) -> Column | None:
+    """The keys an enriched event misses, as an array of (reason, detail).
 
     Reasons: ``no page`` (a non-empty request line without a product part),
     ``no prefix`` (a non-empty address without two parts) and ``no event time``
@@ -170,9 +170,14 @@ def event_rejects(enriched: DataFrame, metrics) -> DataFrame | None:
     if LOG_VOLUME_BY_MINUTE in metrics:
         checks.append(F.when(F.col("event_time").isNull(),
                              F.struct(F.lit("no event time").alias("reason"), F.col("timestamp").alias("detail"))))
-    if not checks:
+    return F.array_compact(F.array(*checks)) if checks else None
+
+
+def event_rejects(enriched: DataFrame, metrics) -> DataFrame | None:
+    """Events that miss a key, once per missing key (see :func:`missing_keys`), in one pass over the batch."""
+    missing = missing_keys(metrics)
+    if missing is None:
         return None
-    missing = F.explode(F.array_compact(F.array(*checks))).alias("r")
-    return enriched.select("partition", "offset", "message_time", missing).select(
+    return enriched.select("partition", "offset", "message_time", F.explode(missing).alias("r")).select(
         "partition", "offset", "message_time", "r.reason", "r.detail"
     )
