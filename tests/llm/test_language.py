@@ -1,8 +1,9 @@
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
-from logtally.llm.language import UNDETERMINED, drop_unidentified, fit, fit_documents, held_out, identify
+from logtally.llm.language import UNDETERMINED, document_languages, drop_unidentified, fit, fit_documents, held_out, identify
 from odd_rows import ODD
 
 WORDS = {
@@ -44,3 +45,13 @@ def test_filter_keeps_clean_documents_and_their_columns(documents_of):
     kept = drop_unidentified(docs)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} >= set(range(100))
+
+
+def test_stored_documents(spark, small_dir):
+    docs = {r["doc_id"]: r for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    found = {r["doc_id"]: r for r in document_languages(spark, small_dir).collect()}
+    assert found.keys() == docs.keys()
+    assert all(r["held_out"] == (zlib.crc32(str(i).encode()) % 4 == 2) and 0 <= r["score"] <= 1 for i, r in found.items())
+    assert {r["lang_pred"] for r in found.values()} <= {r["lang"] for r in docs.values() if r["lang"]} | {UNDETERMINED}
+    judged = [found[i]["lang_pred"] == r["lang"] for i, r in docs.items() if found[i]["held_out"] and r["lang"] and found[i]["lang_pred"] != UNDETERMINED]
+    assert sum(judged) >= 0.9 * len(judged)

@@ -1,10 +1,11 @@
 import random
+import re
 from itertools import combinations
 
 import xxhash
 
-from logtally.llm.components import connected_components
-from logtally.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates, print_components
+from logtally.llm.simhash import document_fingerprints, drop_near_duplicates, fingerprint_of, near_duplicates, print_components
+from logtally.operators.components import connected_components
 from odd_rows import ODD
 
 
@@ -66,3 +67,17 @@ def test_repeated_rows_and_rows_without_an_id_count_as_documents(documents_of):
     kept = drop_near_duplicates(documents_of(rows)).collect()
     assert sorted((r["text"], r["doc_id"]) for r in kept if r["doc_id"]) == [(texts[0], 1), (texts[3], 4)]
     assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
+def test_stored_documents(spark, small_dir):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+
+    def majority(text):
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(max(len(words) - 3, min(len(words), 1)))]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    prints = {doc_id: majority(text) for doc_id, text in texts.items()}
+    group = components([(a, b) for a, b in combinations(texts, 2) if (prints[a] ^ prints[b]).bit_count() <= 4], texts)
+    found = {tuple(r) for r in document_fingerprints(spark, small_dir).collect()}
+    assert found == {(i, f"{prints[i]:016x}", group[i]) for i in texts}

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from logtally.llm.privacy import PATTERNS, document_privacy, entities, personal_spans, redacted
-from logtally.llm.quality import SYMBOLS, WINDOW, judge, measure
+from logtally.llm.quality import SYMBOLS, WINDOW, document_quality, judge, measure
 from odd_rows import ODD
 
 GOOD = "The river ran low in summer, and the boats stayed at the quay. People walked along the bank number {}, talking of rain and of work to do."
@@ -28,6 +28,15 @@ def test_counts_match_brute_force(documents_of):
     assert found == {i: counted(text) for i, text, *_ in rows}
 
 
+def test_stored_documents(spark, small_dir):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    found = document_quality(spark, small_dir).collect()
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert {r["doc_id"]: tuple(r[c] for c in columns) for r in found} == {i: counted(text) for i, text in texts.items()}
+    failed = {r["doc_id"] for r in found if r["n_words"] < 20 or 100 * r["n_repeat_words"] > 30 * r["n_words"]}
+    assert {r["doc_id"] for r in found if r["base_failed"]} == failed and not any(r["kept"] for r in found if r["doc_id"] in failed)
+
+
 def test_faulty_documents_go_and_good_ones_stay(documents_of):
     good = [(i, GOOD.format(i), None, None) for i in range(200)]
     shouted = [(300 + i, GOOD.format(i).upper().replace(" ", "!! "), None, None) for i in range(12)]

@@ -1,5 +1,6 @@
 """Substring, sentence and line removal against brute force on small rows."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from logtally.llm.lines import drop_boilerplate
 from logtally.llm.sentences import drop_repeated_passages
-from logtally.llm.substrings import LENGTH, drop_repeated_strings, suffix_ranks
+from logtally.llm.substrings import LENGTH, documents_without_repeated_strings, drop_repeated_strings, suffix_ranks
 from odd_rows import ODD
 
 
@@ -41,6 +42,13 @@ def test_repeated_strings_go_exactly(documents_of):
         assert found == without_repeats(rows)
 
 
+def test_stored_documents(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
+    found = {tuple(r) for r in documents_without_repeated_strings(spark, small_dir).collect()}
+    want = without_repeats(rows)
+    assert found == {(i, n, n - len(kept), spans, hashlib.sha256(kept).hexdigest()) for i, (n, kept, spans) in want.items()}
+
+
 @given(st.text("ab", min_size=1, max_size=60), st.integers(1, 20))
 def test_suffixes_are_ranked_in_byte_order(text, size):
     size = min(size, len(text))
