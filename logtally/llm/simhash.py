@@ -131,17 +131,23 @@ def _link_cells(max_bits: int):
     return run
 
 
-def print_components(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
-    """Rows (print, component) from distinct rows (print, id): the smallest id reachable over links."""
+def shared_cells(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
+    """Rows (mask, cell, print, id, blocks) for the grid cells that hold more than one fingerprint."""
     cells = prints.select("print", "id", F.posexplode(_cells(F.col("print"), max_bits)).alias("mask", "cell"))
     crowded = cells.groupBy("mask", "cell").agg(F.ceil(F.count("*") / block).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = cells.join(crowded, ["mask", "cell"])
+    # Spark takes the cells to be as small as the stored fingerprints and would gather them all in the driver to broadcast them.
+    return cells.join(crowded.hint("merge"), ["mask", "cell"])
+
+
+def print_components(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
+    """Rows (print, component) from distinct rows (print, id): the smallest id reachable over links."""
+    shared = shared_cells(prints, max_bits, block)
     own = F.pmod(F.xxhash64("print"), F.col("blocks"))
     paired = shared.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     placed = paired.select("mask", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "print", "id")
     placed = placed.repartition("mask", "cell", "low", "high").sortWithinPartitions("mask", "cell", "low", "high")
     components = connected_components(placed.mapInArrow(_link_cells(max_bits), "a long, b long"))
-    joined = prints.join(components, "id", "left")
+    joined = prints.join(components.hint("merge"), "id", "left")
     return joined.select("print", F.coalesce("component", "id").alias("component"))
 
 
@@ -173,7 +179,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = found.groupBy("print", "doc_id", "content").agg(F.count("*").alias("n"))
     best = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "content", "n")).alias("best")
     prints = stored(rows.groupBy("print").agg(best).withColumn("id", F.col("print")), "distinct-fingerprints")
-    kept = prints.join(print_components(prints.select("print", "id")), "print").groupBy("component").agg(F.min("best").alias("best"))
+    kept = prints.join(print_components(prints.select("print", "id")).hint("merge"), "print").groupBy("component").agg(F.min("best").alias("best"))
     kept = stored(kept.select(F.col("best.doc_id").alias("kept_id"), F.col("best.content").alias("kept_content"), F.col("best.n").alias("rows")), "kept-documents")
     repeated = stored(kept.where("rows > 1"), "kept-repeated-rows")
 
@@ -182,7 +188,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     single = kept.where("rows = 1")
     left = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("kept_content"))
-    dropped = rows.join(single, left, "left_anti").select(F.col("doc_id").alias("kept_id"), F.col("content").alias("kept_content"))
+    dropped = rows.join(single.hint("merge"), left, "left_anti").select(F.col("doc_id").alias("kept_id"), F.col("content").alias("kept_content"))
     dropped = stored(dropped, "dropped-documents")  # shorter than the list of those that stay
     doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
     one_each = docs.join(repeated, same(repeated)).select(doc, repeated["kept_id"], repeated["kept_content"])

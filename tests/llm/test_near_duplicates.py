@@ -4,7 +4,7 @@ from itertools import combinations
 
 import xxhash
 
-from logtally.llm.simhash import document_fingerprints, drop_near_duplicates, fingerprint_of, near_duplicates, print_components
+from logtally.llm.simhash import document_fingerprints, drop_near_duplicates, fingerprint_of, near_duplicates, print_components, shared_cells
 from logtally.operators.components import connected_components
 from odd_rows import ODD
 
@@ -42,6 +42,13 @@ def test_links_match_brute_force_also_in_blocks(spark):
         assert found == {p: want[i] for p, i in rows}
 
 
+def test_cells_are_never_gathered_in_the_driver(spark, scratch_dir):
+    spark.range(1000).selectExpr("id * 1234567891 AS print", "id").write.parquet(f"{scratch_dir}/prints")
+    cells = shared_cells(spark.read.parquet(f"{scratch_dir}/prints"))
+    assert cells.count() > 1000
+    assert "BroadcastExchange" not in cells._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(documents_of):
     draw = random.Random(2)
     long = " ".join(str(draw.random()) for _ in range(500))
