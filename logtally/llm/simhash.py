@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     found = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
     prints = stored(found.groupBy("print").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    return found.join(print_components(prints, max_bits), "print").select("doc_id", "print", "component")
+    return found.join(print_components(prints, max_bits).hint("merge"), "print").select("doc_id", "print", "component")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
