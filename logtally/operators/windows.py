@@ -27,14 +27,18 @@ def timed_metric_keys(events: DataFrame, lookup: DataFrame, metrics=FOUR_METRICS
 
 
 def count_in_windows(keys: DataFrame, length: str = WINDOW_LENGTH, slide: str | None = WINDOW_SLIDE,
-                     time_col: str = "event_time", count: Column | None = None) -> DataFrame:
+                     time_col: str = "event_time", count: Column | None = None, parts: int | None = None) -> DataFrame:
     """(metric, key, window_start, window_end, count) over windows of ``length`` every ``slide``.
 
     ``count`` is the aggregate that counts a window's rows, by default their number.
+    With ``parts``, rows are dealt out to that many tasks before any are counted:
+    where few rows share a window, counting them earlier only fills memory.
     """
-    win = F.window(time_col, length, slide) if slide else F.window(time_col, length)
+    windowed = keys.withColumn("w", F.window(time_col, length, slide) if slide else F.window(time_col, length))
+    if parts:
+        windowed = windowed.repartition(parts, "w", "metric", "key")
     return (
-        keys.groupBy(win.alias("w"), "metric", "key")
+        windowed.groupBy("w", "metric", "key")
         .agg((F.count(F.lit(1)) if count is None else count).alias("count"))
         .select(
             "metric",
@@ -56,4 +60,5 @@ def windowed_counts(events: DataFrame, lookup: DataFrame, length: str = WINDOW_L
     if not slide:
         return count_in_windows(keys, length, slide)
     per_slide = count_in_windows(keys, slide, None).withColumnRenamed("count", "events")
-    return count_in_windows(per_slide, length, slide, "window_start", F.sum("events"))
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return count_in_windows(per_slide, length, slide, "window_start", F.sum("events"), parts)
