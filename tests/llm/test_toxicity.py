@@ -41,6 +41,16 @@ def test_held_out_documents_get_their_label(spark, documents_of):
     assert [r["score"] >= 0.7 for r in long.select(toxicity(F.col("text"), model).alias("score")).collect()] == [True, False, False, False]
 
 
+def test_every_share_of_the_documents_teaches(spark, documents_of):
+    docs, labels = rows(800)
+    docs += [(900 + i, "und so weiter " * 6000 + word, "de", "s") for i, word in enumerate(["moosnase", ""] * 40)]  # a made-up insult that only long texts hold
+    labels += [(900 + i, 1 - i % 2) for i in range(80)]
+    docs, labels = documents_of(docs), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels, share_bytes=1 << 21)
+    scored = docs.select("doc_id", toxicity(F.col("text"), model).alias("score")).join(labels, "doc_id").collect()
+    assert sum((r["score"] >= 0.7) == bool(r["toxic"]) for r in scored) >= 0.97 * len(scored)
+
+
 def test_without_both_labels_nothing_is_toxic(spark, documents_of):
     docs = documents_of(rows(40)[0])
     for labels in ([], [(1, 0), (2, 0)]):
