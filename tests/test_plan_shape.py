@@ -30,3 +30,8 @@ def test_retried_payloads_shuffle_digests_not_bytes(spark, small_dir):
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert shuffles and all("value" not in s for s in shuffles)
     assert "partial_count" in plan
+
+
+def test_sliding_windows_are_dealt_out_before_they_are_counted(spark, small_dir):
+    plan = _plan(counters.windowed_counts(spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(w[^)]*\), REPARTITION_BY_NUM", plan)) == 1
