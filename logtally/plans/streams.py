@@ -27,7 +27,7 @@ from logtally.streaming.counters import AuditJob, LogCounterJob, ProgressLog
 from logtally.streaming.sources import file_stream, file_topic_stream, kafka_topic_stream
 from logtally.streaming.stores import BatchStore, RunStore
 from logtally.streaming.top_pages import TopPagesJob
-from logtally.streaming.windowed import windowed_stream, start_windowed_counts
+from logtally.streaming.windowed import WINDOW_SCHEMA, windowed_stream, start_windowed_counts
 
 #: Messages per partition that a 5-second batch takes at the rate cap.
 CAP_PER_BATCH = 5 * RATE_CAP_PER_SECOND
@@ -121,9 +121,9 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str, watermark_delay:
         inputs.ip_lookup(spark, data_dir),
         watermark_delay,
     )
-    query = start_windowed_counts(windowed, f"{root}/windows", f"{root}/_checkpoint", {"availableNow": True})
+    query = start_windowed_counts(windowed, f"{root}/windows", f"{root}/progress", {"availableNow": True})
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/windows")
+    return BatchStore(spark, root).read("windows", WINDOW_SCHEMA).drop("batch_id")
 
 
 def approx_top_pages_stream(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:

@@ -45,3 +45,33 @@ def test_late_event_is_dropped_and_closed_windows_are_exact(spark, scratch_dir):
     watermark = BASE + dt.timedelta(seconds=max(200 + i for i in range(0, 100, 3)) - 10)
     closed = {k for k in static if k[2] + dt.timedelta(seconds=30) <= watermark - dt.timedelta(seconds=30)}
     assert closed <= set(got)
+
+
+def _run(spark, scratch_dir, messages):
+    """Deliver ``messages`` and run the stream on from where it stopped; returns the run."""
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/topic")
+    lookup = spark.createDataFrame(LOOKUP, "prefix string, country string")
+    stream = windowed_stream(file_topic_stream(spark, f"{scratch_dir}/topic"), EVENT_SCHEMA, lookup, watermark_delay="10 seconds")
+    query = start_windowed_counts(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", {"availableNow": True})
+    query.awaitTermination()
+    return query
+
+
+def test_late_event_counts_only_in_windows_still_open(spark, scratch_dir):
+    # Made-up arrivals: after second 99 the watermark is at 89, so of the windows of second 70 those that end at 90, 95 and 100 are open.
+    _run(spark, scratch_dir, [_message(i, i, 200, i) for i in range(100)])
+    _run(spark, scratch_dir, [_message(100, 70, 500, 100), _message(101, 50, 501, 100)])
+    _run(spark, scratch_dir, [_message(102, 200, 200, 200)])
+    rows = spark.read.parquet(f"{scratch_dir}/out").where("metric = 'status_counter'").collect()
+    end = {(r["key"], int((r["window_end"] - BASE).total_seconds())): r["count"] for r in rows}
+    assert len(end) == len(rows)
+    assert {k: n for k, n in end.items() if k[0] != "200"} == {("500", 90): 1, ("500", 95): 1, ("500", 100): 1}
+    assert {k[1]: n for k, n in end.items() if k[0] == "200"} == {e: min(e, 100) - max(e - 30, 0) for e in range(5, 130, 5)}
+
+
+def test_an_event_is_kept_once_and_not_for_each_of_its_windows(spark, scratch_dir):
+    # Made-up arrivals: 40 events with a status of their own each, so each has 6 windows to itself in that metric.
+    query = _run(spark, scratch_dir, [_message(i, i, 1000 + i, i) for i in range(40)])
+    assert sum(s["numRowsUpdated"] + s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) == 0
+    kept = spark.read.parquet(f"{scratch_dir}/ckpt/slides").where("metric = 'status_counter'")
+    assert kept.count() == 40
